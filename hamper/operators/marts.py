@@ -141,12 +141,13 @@ def star_join(fact: DataFrame, products: DataFrame, calendar: DataFrame) -> Data
 
 
 def monthly_sales_summary(lines: DataFrame, products: DataFrame,
-                          loaded_at: dt.datetime | str) -> DataFrame:
+                          loaded_at: dt.datetime | str, guarded: bool = True) -> DataFrame:
     """Revenue, distinct orders, average order value and units per month and
     product name, from staged lines (never from the fact).
 
     Products sharing a name merge. A group whose lines all lack an order_id
-    would divide by zero; the job then fails rather than publish a wrong row.
+    would divide by zero; the job then fails rather than publish a wrong row
+    (unguarded, such a group gets a null average, for data tests to report).
     The distinct count is planned as a two-level aggregate, so a product with
     a third of all lines is spread over tasks by order_id first.
     """
@@ -160,9 +161,12 @@ def monthly_sales_summary(lines: DataFrame, products: DataFrame,
     # does not read avg_order_value, so the guard holds for every reader.
     guard = F.when(F.col("order_count") > 0, F.lit(True)).otherwise(
         F.raise_error(F.lit("monthly summary group without any order_id")))
-    return g.where(guard).select(
+    if guarded:
+        g = g.where(guard)
+    return g.select(
         "month", "product_name", "total_revenue", "order_count",
-        money_ratio("total_revenue", "order_count").alias("avg_order_value"),
+        F.when(F.col("order_count") > 0, money_ratio("total_revenue", "order_count"))
+        .alias("avg_order_value"),
         "total_items_sold",
         stamp(loaded_at).alias("loaded_at"),
     )
