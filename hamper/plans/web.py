@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hamper.operators import approx, customers, web
+from pyspark.sql import functions as F
+
+from hamper.functions.web import url_path
+from hamper.operators import approx, customers, graph, web
 from hamper.plans.shop import Shop
 
 
@@ -34,6 +37,17 @@ def first_touch_attribution(spark: SparkSession, root: str) -> DataFrame:
     return web.first_touch_attribution(shop.raw("website_sessions"), shop.raw("shop_orders"))
 
 
+def page_rank_site_graph(spark: SparkSession, root: str) -> DataFrame:
+    """PageRank of page paths over observed transitions (self-moves left out)."""
+    views = Shop(spark, root).raw("website_pageviews")
+    nodes = views.select(url_path("pageview_url").alias("node")).distinct()
+    edges = (web.page_transition_counts(views)
+             .where(F.col("from_path") != F.col("to_path"))
+             .select(F.col("from_path").alias("src"), F.col("to_path").alias("dst"),
+                     F.col("transitions").cast("double").alias("weight")))
+    return graph.page_rank(nodes, edges).select(F.col("node").alias("path"), "rank")
+
+
 def customer_cohorts(spark: SparkSession, root: str) -> DataFrame:
     return customers.customer_cohorts(Shop(spark, root).raw("shop_orders"))
 
