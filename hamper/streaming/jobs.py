@@ -115,49 +115,48 @@ def upsert_orders(spark: SparkSession, source: str, schema: T.StructType, paths:
 
 
 # ---------------------------------------------------------------------------
-# Day-partitioned aggregates: land distinct rows by day, recompute touched days.
+# Month-partitioned aggregates: land distinct rows by month, recompute the
+# months a batch touched.
 
-def _land_by_day(batch: DataFrame, paths: StreamPaths, day: F.Column,
-                 dedupe: list[str] | None) -> DataFrame:
+def _land_by_month(batch: DataFrame, paths: StreamPaths, dedupe: list[str] | None) -> DataFrame:
     spark = batch.sparkSession
-    b = batch.withColumn("_day", day)
+    b = batch.withColumn("_month", F.trunc(F.col("created_at").cast("date"), "month"))
     b = b.dropDuplicates(dedupe) if dedupe else b.distinct()
-    touched = b.select("_day").distinct()
-    old = read_partitions(spark, paths.landed, "_day", touched)
+    touched = b.select("_month").distinct()
+    old = read_partitions(spark, paths.landed, "_month", touched)
     merged = b if old is None else old.select(*b.columns).unionByName(b)
     merged = merged.dropDuplicates(dedupe) if dedupe else merged.distinct()
-    return replace_partitions(merged, paths.landed, "_day")
+    return replace_partitions(merged, paths.landed, "_month")
 
 
 def hourly_pageviews_batch(paths: StreamPaths) -> Callable[[DataFrame, int], None]:
     def handle(batch: DataFrame, batch_id: int) -> None:
-        days = _land_by_day(batch, paths, F.col("created_at").cast("date"),
-                            ["website_pageview_id"])
-        agg = days.groupBy("_day", F.date_trunc("hour", "created_at").cast("timestamp_ntz")
+        months = _land_by_month(batch, paths, ["website_pageview_id"])
+        agg = months.groupBy("_month", F.date_trunc("hour", "created_at").cast("timestamp_ntz")
                            .alias("hour_start"), url_path("pageview_url").alias("path")).agg(
             F.count(F.lit(1)).alias("pageviews"),
             F.count_distinct("website_session_id").alias("sessions"))
-        replace_partitions(agg, paths.result, "_day")
+        replace_partitions(agg, paths.result, "_month")
     return handle
 
 
 def hourly_pageviews(spark: SparkSession, source: str, schema: T.StructType, paths: StreamPaths,
                      files_per_batch: int | None = None) -> DataFrame:
-    """Pageviews and sessions per hour and page path; late rows update their day."""
+    """Pageviews and sessions per hour and page path; late rows update their month."""
     run_stream(spark, source, schema, paths, hourly_pageviews_batch(paths), files_per_batch)
     return _read_result(spark, paths.result, "hour_start timestamp_ntz, path string, "
-                        "pageviews bigint, sessions bigint, _day date").select(
+                        "pageviews bigint, sessions bigint, _month date").select(
         "hour_start", "path", "pageviews", "sessions")
 
 
 def daily_revenue_batch(paths: StreamPaths) -> Callable[[DataFrame, int], None]:
     def handle(batch: DataFrame, batch_id: int) -> None:
-        days = _land_by_day(batch, paths, F.col("created_at").cast("date"), None)
-        agg = days.groupBy("_day").agg(
+        months = _land_by_month(batch, paths, None)
+        agg = months.groupBy("_month", F.col("created_at").cast("date").alias("sale_date")).agg(
             F.count(F.lit(1)).alias("lines"),
             F.count_distinct("order_id").alias("orders"),
             F.sum(F.col("price_usd").cast(MONEY)).cast(TOTAL).alias("revenue"))
-        replace_partitions(agg.withColumn("sale_date", F.col("_day")), paths.result, "_day")
+        replace_partitions(agg, paths.result, "_month")
     return handle
 
 
@@ -165,8 +164,8 @@ def daily_revenue(spark: SparkSession, source: str, schema: T.StructType, paths:
                   files_per_batch: int | None = None) -> DataFrame:
     """Distinct lines, distinct orders and exact revenue per sale date."""
     run_stream(spark, source, schema, paths, daily_revenue_batch(paths), files_per_batch)
-    return _read_result(spark, paths.result, "lines bigint, orders bigint, "
-                        "revenue decimal(22,2), sale_date date, _day date").select(
+    return _read_result(spark, paths.result, "sale_date date, lines bigint, orders bigint, "
+                        "revenue decimal(22,2), _month date").select(
         "sale_date", "lines", "orders", "revenue")
 
 

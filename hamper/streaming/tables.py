@@ -49,6 +49,9 @@ def replace_partitions(df: DataFrame, path: str, part: str) -> DataFrame:
     Returns the written (checkpointed) rows.
     """
     fixed = df.checkpoint()
-    (fixed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(part).parquet(path))
+    # Rebalancing by the partition column lets adaptive execution write about
+    # one file per partition, while still splitting a partition too large
+    # for one task.
+    (fixed.hint("rebalance", part).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(path))
     return fixed
