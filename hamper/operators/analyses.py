@@ -252,3 +252,48 @@ def refund_lag_by_product(lines: DataFrame, refunds: DataFrame) -> DataFrame:
         F.avg(lag).cast("double").alias("avg_lag_days"),
         F.max(lag).cast("int").alias("max_lag_days"),
     )
+
+
+def refund_rate_by_channel(fact: DataFrame, orders: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Refund rates of order lines per marketing source and device of the
+    order's session (labels trimmed and lower-cased; null is its own group).
+
+    Lines of orders without a known session are left out. Orders are reduced
+    to one row each and joined to sessions first, so the fact joins a table
+    of one row per order.
+    """
+    from hamper.functions.web import clean_label
+    order_channel = (
+        orders.where(F.col("website_session_id").isNotNull()).dropDuplicates(["order_id"])
+        .select("order_id", "website_session_id")
+        .join(sessions.select("website_session_id",
+                              clean_label("utm_source").alias("utm_source"),
+                              clean_label("device_type").alias("device_type")),
+              "website_session_id")
+        .select("order_id", "utm_source", "device_type")
+    )
+    per_line = fact.select("order_id", "price_usd", "refund_amount_usd", "has_refund").join(
+        order_channel, "order_id")
+    g = per_line.groupBy("utm_source", "device_type").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if("has_refund").alias("refunded_lines"),
+        F.sum("price_usd").alias("revenue"),
+        F.sum("refund_amount_usd").alias("refunded"),
+    )
+    return g.withColumns({
+        "refund_line_rate": ratio("refunded_lines", "lines"),
+        "refund_amount_rate": ratio("refunded", "revenue"),
+    })
+
+
+def monthly_refunds(refunds: DataFrame, lines: DataFrame) -> DataFrame:
+    """Refunds issued per calendar month of the refund: count, lines, amount,
+    and how many refer to a line that exists. Repeated refund rows count once."""
+    known = lines.select("order_item_id").where(F.col("order_item_id").isNotNull()).distinct()
+    r = refunds.distinct().join(known.withColumn("_known", F.lit(True)), "order_item_id", "left")
+    return r.groupBy(month_start("created_at").alias("month")).agg(
+        F.count(F.lit(1)).alias("refunds"),
+        F.count_distinct("order_item_id").alias("refunded_lines"),
+        F.sum(F.col("refund_amount_usd").cast("decimal(12,2)")).cast(TOTAL).alias("amount"),
+        F.count_if(F.coalesce(F.col("_known"), F.lit(False))).alias("refunds_of_known_lines"),
+    )

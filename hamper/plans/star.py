@@ -131,6 +131,17 @@ def refund_lag_by_product(spark: SparkSession, root: str) -> DataFrame:
     return analyses.refund_lag_by_product(shop.raw("order_items"), shop.raw("order_item_refunds"))
 
 
+def refund_rate_by_channel(spark: SparkSession, root: str) -> DataFrame:
+    shop = Shop(spark, root)
+    return analyses.refund_rate_by_channel(shop.fact, shop.raw("shop_orders"),
+                                           shop.raw("website_sessions"))
+
+
+def monthly_refunds(spark: SparkSession, root: str) -> DataFrame:
+    shop = Shop(spark, root)
+    return analyses.monthly_refunds(shop.raw("order_item_refunds"), shop.raw("order_items"))
+
+
 # ---------------------------------------------------------------------------
 # The same results in plain SQL over the raw tables.
 
@@ -365,3 +376,30 @@ SELECT l.product_id, CAST(COUNT(*) AS BIGINT) AS refunds,
          AS max_lag_days
 FROM r JOIN l ON r.order_item_id = l.order_item_id
 GROUP BY l.product_id"""
+
+REFUND_RATE_BY_CHANNEL_SQL = f"""
+WITH oc AS (SELECT DISTINCT o.order_id, lower(trim(s.utm_source)) AS utm_source,
+                   lower(trim(s.device_type)) AS device_type
+            FROM shop_orders o JOIN website_sessions s ON o.website_session_id = s.website_session_id),
+     g AS (SELECT oc.utm_source, oc.device_type, COUNT(*) AS lines,
+                  COUNT(*) FILTER (WHERE f.has_refund) AS refunded_lines,
+                  SUM(f.price_usd) AS revenue, SUM(f.refund_amount_usd) AS refunded
+           FROM ({FACT_SQL}) f JOIN oc ON f.order_id = oc.order_id
+           GROUP BY 1, 2)
+SELECT utm_source, device_type, CAST(lines AS BIGINT) AS lines,
+       CAST(refunded_lines AS BIGINT) AS refunded_lines,
+       CAST(revenue AS DECIMAL(22,2)) AS revenue, CAST(refunded AS DECIMAL(22,2)) AS refunded,
+       CAST(refunded_lines AS DOUBLE) / lines AS refund_line_rate,
+       CASE WHEN revenue IS NULL OR revenue = 0 THEN NULL
+            ELSE CAST(refunded AS DOUBLE) / CAST(revenue AS DOUBLE) END AS refund_amount_rate
+FROM g"""
+
+MONTHLY_REFUNDS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM order_item_refunds),
+     k AS (SELECT DISTINCT order_item_id FROM order_items WHERE order_item_id IS NOT NULL)
+SELECT CAST(date_trunc('month', r.created_at) AS DATE) AS month, CAST(COUNT(*) AS BIGINT) AS refunds,
+       CAST(COUNT(DISTINCT r.order_item_id) AS BIGINT) AS refunded_lines,
+       CAST(SUM(CAST(r.refund_amount_usd AS DECIMAL(12,2))) AS DECIMAL(22,2)) AS amount,
+       CAST(COUNT(k.order_item_id) AS BIGINT) AS refunds_of_known_lines
+FROM r LEFT JOIN k ON r.order_item_id = k.order_item_id
+GROUP BY 1"""

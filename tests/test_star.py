@@ -37,6 +37,8 @@ CASES = {
     "product_margins": star.PRODUCT_MARGINS_SQL,
     "basket_size_distribution": star.BASKET_SIZE_DISTRIBUTION_SQL,
     "refund_lag_by_product": star.REFUND_LAG_BY_PRODUCT_SQL,
+    "refund_rate_by_channel": star.REFUND_RATE_BY_CHANNEL_SQL,
+    "monthly_refunds": star.MONTHLY_REFUNDS_SQL,
 }
 
 
