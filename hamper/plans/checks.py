@@ -13,6 +13,7 @@ from hamper.plans.star import (
     CALENDAR_SQL, FACT_SQL, LINES_WITH_REFUNDS_SQL, STAGED_ORDER_ITEMS_SQL, STAGED_ORDERS_SQL,
 )
 from hamper.sources import contracts
+from hamper.session import work_dir
 from hamper.sources.raw import PRIMARY_KEYS, REQUIRED_COLUMNS, drift_report, require_columns
 
 # Not-null tests on raw tables beyond the primary keys.
@@ -167,53 +168,77 @@ def _result_rows(table: str, check: str, counts: DataFrame) -> DataFrame:
 
 def relation_test_results(name: str, df: DataFrame, tests: dict[str, list[str]],
                           products: DataFrame | None = None,
-                          calendar: DataFrame | None = None) -> list[DataFrame]:
-    """Failure counts of the declared tests of one relation."""
+                          calendar: DataFrame | None = None,
+                          singular: bool = False,
+                          staged_lines: DataFrame | None = None) -> list[DataFrame]:
+    """Failure counts of the declared tests of one relation.
+
+    Every row-level test (not-null, accepted values, relationships, and on
+    the fact the two refund rules and the row count) is one count_if in a
+    single aggregate over the relation; relationships read a flag from a
+    left join with the parent's distinct keys, which are dimension-sized.
+    Only key tests need their own grouping.
+    """
+    parents = {"product_id": (products, "product_id"),
+               "primary_product_id": (products, "product_id"),
+               "date_key": (calendar, "date_key")}
+    rows = df
+    preds = []
+    for col in tests.get("not_null", []):
+        preds.append(("not_null", col, F.col(col).isNull()))
+    for col in tests.get("relationships", []):
+        parent, key = parents[col]
+        flag = f"_has_{col}"
+        keys = (parent.select(F.col(key).alias(f"_k_{col}")).where(F.col(f"_k_{col}").isNotNull())
+                .distinct().withColumn(flag, F.lit(True)))
+        rows = rows.join(keys, rows[col] == keys[f"_k_{col}"], "left")
+        preds.append(("relationships", col, F.col(col).isNotNull() & F.col(flag).isNull()))
+    for col in tests.get("accepted_values", []):
+        preds.append(("accepted_values", col,
+                      F.col(col).isNotNull() & ~F.col(col).isin(True, False)))
+    if singular:
+        preds.append(("check_refund_not_negative", None, F.col("refund_amount_usd") < 0))
+        preds.append(("check_refund_within_price", None,
+                      F.col("refund_amount_usd") > F.col("price_usd")))
     out = []
-    if tests.get("not_null"):
-        nn = checks.null_counts(df, tests["not_null"]).withColumnRenamed("null_rows", "failures")
-        out.append(_result_rows(name, "not_null", nn))
+    if preds:
+        names = [f"_t{i}" for i in range(len(preds))]
+        one = rows.agg(*[F.count_if(p).alias(n) for n, (_, _, p) in zip(names, preds)],
+                       F.count(F.lit(1)).alias("_rows"))
+        stacked = one.select(F.explode(F.array(*[
+            F.struct(F.lit(check).alias("check_name"),
+                     F.lit(col).cast("string").alias("column_name"),
+                     F.col(n).cast("bigint").alias("failures"))
+            for n, (check, col, _) in zip(names, preds)])).alias("_s")).select("_s.*")
+        out.append(stacked.select(F.lit(name).alias("table_name"), "check_name", "column_name",
+                                  "failures"))
+        if singular:
+            staged_n = staged_lines.agg(F.count(F.lit(1)).alias("_stg"))
+            both = one.select(F.lit(1).alias("_k"), "_rows").join(
+                staged_n.select(F.lit(1).alias("_k"), "_stg"), "_k")
+            out.append(both.select(
+                F.lit(name).alias("table_name"), F.lit("check_row_count").alias("check_name"),
+                F.lit(None).cast("string").alias("column_name"),
+                (F.col("_rows") != F.col("_stg")).cast("bigint").alias("failures")))
     for col in tests.get("unique", []):
         u = checks.duplicate_keys(df, col).agg(F.count(F.lit(1)).alias("failures")).select(
             F.lit(col).alias("column_name"), "failures")
         out.append(_result_rows(name, "unique", u))
-    for col in tests.get("accepted_values", []):
-        a = checks.unaccepted_values(df, col, [True, False]).agg(
-            F.coalesce(F.sum("n"), F.lit(0)).alias("failures")).select(
-            F.lit(col).alias("column_name"), "failures")
-        out.append(_result_rows(name, "accepted_values", a))
-    if tests.get("relationships"):
-        rel = fact_relationships(df, products, calendar)
-        per = rel.groupBy(F.col("relationship").alias("column_name")).agg(
-            F.count(F.lit(1)).alias("failures"))
-        zero = df.sparkSession.createDataFrame(
-            [(c, 0) for c in tests["relationships"]], "column_name string, failures bigint")
-        r = zero.unionByName(per).groupBy("column_name").agg(F.sum("failures").alias("failures"))
-        out.append(_result_rows(name, "relationships", r))
+    if singular:
+        p = checks.one_primary_item(df).agg(F.count(F.lit(1)).alias("failures")).select(
+            F.lit(None).cast("string").alias("column_name"), "failures")
+        out.append(_result_rows(name, "check_one_primary_item", p))
     return out
 
 
-def singular_results(fact: DataFrame, staged_lines: DataFrame) -> list[DataFrame]:
-    found = {
-        "check_refund_not_negative": checks.refund_not_negative(fact),
-        "check_refund_within_price": checks.refund_within_price(fact),
-        "check_one_primary_item": checks.one_primary_item(fact),
-        "check_row_count": checks.row_count_preserved(fact, staged_lines),
-    }
-    return [
-        df.agg(F.count(F.lit(1)).alias("failures")).select(
-            F.lit(None).cast("string").alias("column_name"), "failures").transform(
-            lambda d, n=n: _result_rows("fct_order_items", n, d))
-        for n, df in found.items()]
-
-
 def quality_results(shop: Shop, relations: dict[str, DataFrame]) -> DataFrame:
     """All 58 declared tests over the given relations: failures and passed."""
-    parts: list[DataFrame] = []
+    parts = []
     for name, tests in declared_tests().items():
         parts += relation_test_results(name, relations[name], tests,
-                                       relations["dim_product"], relations["dim_date"])
-    parts += singular_results(relations["fct_order_items"], shop.stg_order_items)
+                                       relations["dim_product"], relations["dim_date"],
+                                       singular=name == "fct_order_items",
+                                       staged_lines=shop.stg_order_items)
     return union_all(parts).withColumn("passed", F.col("failures") == 0)
 
 
@@ -237,8 +262,13 @@ def model_relations(shop: Shop, summary: DataFrame | None = None) -> dict[str, D
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Every declared test, one row each. The fact, read by several tests, is
+    computed once and checkpointed into the session's checkpoint folder."""
     shop = Shop(spark, root)
-    return quality_results(shop, model_relations(shop))
+    work_dir(spark)
+    relations = model_relations(shop)
+    relations["fct_order_items"] = relations["fct_order_items"].checkpoint()
+    return quality_results(shop, relations)
 
 
 # ---------------------------------------------------------------------------
@@ -290,6 +320,14 @@ UNION ALL
 SELECT 'date_key', order_item_id, strftime(date_key, '%Y-%m-%d')
 FROM f WHERE date_key IS NOT NULL AND date_key NOT IN (SELECT date_key FROM c)"""
 
+CHECK_ACCEPTED_VALUES_SQL = f"""
+SELECT 'dim_date' AS table_name, 'is_weekend' AS column_name, CAST(is_weekend AS VARCHAR) AS value,
+       CAST(COUNT(*) AS BIGINT) AS n
+FROM ({CALENDAR_SQL}) WHERE is_weekend IS NOT NULL AND is_weekend NOT IN (true, false) GROUP BY 3
+UNION ALL
+SELECT 'fct_order_items', 'has_refund', CAST(has_refund AS VARCHAR), CAST(COUNT(*) AS BIGINT)
+FROM ({FACT_SQL}) WHERE has_refund IS NOT NULL AND has_refund NOT IN (true, false) GROUP BY 3"""
+
 CHECK_REFUND_NOT_NEGATIVE_SQL = f"""
 SELECT order_item_id, refund_amount_usd FROM ({FACT_SQL}) WHERE refund_amount_usd < 0"""
 

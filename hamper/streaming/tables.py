@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hamper.session import work_dir
+
 BUCKETS = 64
 
 
@@ -48,6 +50,7 @@ def replace_partitions(df: DataFrame, path: str, part: str) -> DataFrame:
 
     Returns the written (checkpointed) rows.
     """
+    work_dir(df.sparkSession)
     fixed = df.checkpoint()
     # Rebalancing by the partition column lets adaptive execution write about
     # one file per partition, while still splitting a partition too large

@@ -10,6 +10,7 @@ CASES = {
     "check_unique": checks.CHECK_UNIQUE_SQL,
     "check_not_null": checks.CHECK_NOT_NULL_SQL,
     "check_relationships": checks.CHECK_RELATIONSHIPS_SQL,
+    "check_accepted_values": checks.CHECK_ACCEPTED_VALUES_SQL,
     "check_refund_not_negative": checks.CHECK_REFUND_NOT_NEGATIVE_SQL,
     "check_refund_within_price": checks.CHECK_REFUND_WITHIN_PRICE_SQL,
     "check_one_primary_item": checks.CHECK_ONE_PRIMARY_ITEM_SQL,
