@@ -2,29 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hamper.session import work_dir
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
-              tol: float = 1e-10, max_iter: int = 1000, steps_per_check: int = 5) -> DataFrame:
+              tol: float = 1e-10, max_iter: int = 1000, steps_per_check: int = 10) -> DataFrame:
     """Weighted PageRank with the rank of pages without out-links spread evenly.
 
     nodes: `node`; edges: `src`, `dst`, `weight` (self-loops removed by the
-    caller). Iterates rank = (1 - d)/N + d * (in-flow + dangling / N) until
-    the L1 change over a block of steps is below `tol`.
-
-    One step reads the previous ranks once: ranks are joined to normalised
-    out-edges (a page without out-edges keeps a null destination), summed
-    by destination, and the null destination's sum, the dangling mass, is
-    spread by a window over the node-level result, whose size is the number
-    of pages. After each block of steps the ranks are checkpointed into the
-    session's checkpoint folder, which cuts the lineage and survives lost
-    executors.
+    caller). The result is the fixed point of
+    rank = (1 - d)/N + d * (in-flow + dangling mass / N).
+
+    When dangling mass and teleportation are both spread uniformly, that
+    fixed point is proportional to the solution of x = (1 - d)/N + d * P x,
+    where pages without out-links simply leak their mass (Langville and
+    Meyer, "Deeper inside PageRank", 2004). So each step is only a join of
+    the current vector with the normalised out-edges and a sum by
+    destination, and the vector is scaled to sum 1 once at the end.
+
+    Steps run until the L1 change over a block of steps is below `tol`.
+    After each block the vector is checkpointed into the session's
+    checkpoint folder, which cuts the lineage and survives lost executors.
     """
     work_dir(nodes.sparkSession)
+    nodes = nodes.select("node").checkpoint()
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("rank"))
@@ -32,27 +36,22 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
     flow = (edges.join(out_w, "src")
             .select("src", "dst", (F.col("weight") / F.col("_out")).alias("_p"))
             .checkpoint())
-    targets = nodes.select("node").unionByName(
-        nodes.limit(1).select(F.lit(None).cast(nodes.schema["node"].dataType).alias("node"))
-    ).checkpoint()
     base = (1.0 - damping) / n
-    ranks = nodes.select("node", F.lit(1.0 / n).alias("rank")).checkpoint()
-    everything = Window.partitionBy()
+    x = nodes.select("node", F.lit(1.0 / n).alias("x")).checkpoint()
     for _ in range(0, max_iter, steps_per_check):
-        prev = ranks
+        prev = x
         for _ in range(steps_per_check):
-            sent = (ranks.join(flow, ranks["node"] == flow["src"], "left")
-                    .select("dst", (F.col("rank") * F.coalesce(F.col("_p"), F.lit(1.0))).alias("_c"))
-                    .groupBy("dst").agg(F.sum("_c").alias("_in")))
-            z = targets.join(sent, targets["node"].eqNullSafe(sent["dst"]), "left")
-            z = z.withColumn("_dm", F.sum(F.when(F.col("node").isNull(), F.col("_in"))).over(everything))
-            ranks = z.where(F.col("node").isNotNull()).select(
-                "node", (F.lit(base) + F.lit(damping) * (
-                    F.coalesce(F.col("_in"), F.lit(0.0))
-                    + F.coalesce(F.col("_dm"), F.lit(0.0)) / F.lit(n))).alias("rank"))
-        ranks = ranks.checkpoint()
-        change = (ranks.join(prev.withColumnRenamed("rank", "_old"), "node")
-                  .agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0])
+            inflow = (flow.join(x.withColumnRenamed("node", "src"), "src")
+                      .groupBy(F.col("dst").alias("node"))
+                      .agg(F.sum(F.col("x") * F.col("_p")).alias("_in")))
+            x = nodes.join(inflow, "node", "left").select(
+                "node", (F.lit(base) + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0)))
+                .alias("x"))
+        x = x.checkpoint()
+        change = (x.join(prev.withColumnRenamed("x", "_old"), "node")
+                  .agg(F.sum(F.abs(F.col("x") - F.col("_old")))).first()[0])
         if change is not None and change < tol:
             break
-    return ranks
+    total = x.agg(F.sum("x").alias("_total")).withColumn("_k", F.lit(1))
+    return x.withColumn("_k", F.lit(1)).join(total, "_k").select(
+        "node", (F.col("x") / F.col("_total")).alias("rank"))
