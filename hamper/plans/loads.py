@@ -9,6 +9,7 @@ view, so readers see either the previous or the new rows.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +23,9 @@ from hamper.sources.replicate import replicate
 from hamper.sources.warehouse import Warehouse
 
 SOURCE_NS = "shop_source"      # the landed operational tables, registered in place
-RAW_NS = "raw"                 # validated raw copies and the first replica
-WAREHOUSE_NS = "warehouse_raw"  # second replica with upper-cased names
+RAW_NS = "raw"                 # validated raw copies of the declared tables
+REPLICA_NS = "replica_raw"     # first replication hop: every table as is
+WAREHOUSE_NS = "warehouse_raw"  # second replication hop, upper-cased names
 ANALYTICS_NS = "analytics"     # marts and summaries
 
 # The monthly summary as stored on the analytics side: column types.
@@ -38,10 +40,17 @@ class LoadFailed(RuntimeError):
     """A load step refused its input; nothing downstream ran."""
 
 
-def register_source(wh: Warehouse, root: str, namespace: str = SOURCE_NS) -> None:
-    """Expose the landed raw tables as the source namespace, without copying."""
+def source_namespace(root: str) -> str:
+    """Catalog namespace exposing one folder of landed tables."""
+    return f"{SOURCE_NS}_{hashlib.sha1(root.encode()).hexdigest()[:10]}"
+
+
+def register_source(wh: Warehouse, root: str, namespace: str | None = None) -> str:
+    """Expose the landed raw tables as a source namespace, without copying."""
+    namespace = namespace or source_namespace(root)
     for t in RAW_TABLES:
         wh.register_files(namespace, t, table_path(root, t))
+    return namespace
 
 
 def scan_source_table(spark: SparkSession, root: str) -> DataFrame:
@@ -120,29 +129,29 @@ def reload_and_summarize(spark: SparkSession, root: str,
 
 def replicate_raw_schema(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse(spark)
-    register_source(wh, root)
-    rows = replicate(wh, SOURCE_NS, RAW_NS)
+    source = register_source(wh, root)
+    rows = replicate(wh, source, REPLICA_NS)
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
 def replicate_upper_case(spark: SparkSession, root: str) -> DataFrame:
     """Second hop: the replica copied again with upper-cased names."""
     wh = Warehouse(spark)
-    register_source(wh, root)
-    replicate(wh, SOURCE_NS, RAW_NS, only=list(RAW_TABLES))
-    rows = replicate(wh, RAW_NS, WAREHOUSE_NS, upper=True, only=list(RAW_TABLES))
+    source = register_source(wh, root)
+    replicate(wh, source, REPLICA_NS, only=list(RAW_TABLES))
+    rows = replicate(wh, REPLICA_NS, WAREHOUSE_NS, upper=True, only=list(RAW_TABLES))
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
 def replica_parity(spark: SparkSession, root: str) -> DataFrame:
     """Row counts of every table in the source, replica and warehouse layers."""
     wh = Warehouse(spark)
-    register_source(wh, root)
-    replicate(wh, SOURCE_NS, RAW_NS, only=list(RAW_TABLES))
-    replicate(wh, RAW_NS, WAREHOUSE_NS, upper=True, only=list(RAW_TABLES))
+    source = register_source(wh, root)
+    replicate(wh, source, REPLICA_NS, only=list(RAW_TABLES))
+    replicate(wh, REPLICA_NS, WAREHOUSE_NS, upper=True, only=list(RAW_TABLES))
     counts = []
     for t in RAW_TABLES:
-        for layer, ns, name in (("source", SOURCE_NS, t), ("replica", RAW_NS, t),
+        for layer, ns, name in (("source", source, t), ("replica", REPLICA_NS, t),
                                 ("warehouse", WAREHOUSE_NS, t.upper())):
             counts.append(wh.read(ns, name).select(
                 F.lit(t).alias("table_name"), F.lit(layer).alias("layer")))
@@ -158,14 +167,15 @@ def resume_replication(spark: SparkSession, root: str) -> DataFrame:
     """A replication stopped after half the tables and midway through the next
     one, then run again: the target ends equal to an uninterrupted copy."""
     wh = Warehouse(spark)
-    register_source(wh, root)
-    names = wh.tables(SOURCE_NS)
+    source = register_source(wh, root)
+    target = f"{REPLICA_NS}_resumed"
+    names = wh.tables(source)
     done = names[: len(names) // 2]
-    replicate(wh, SOURCE_NS, RAW_NS, only=done)
+    replicate(wh, source, target, only=done)
     # The stop: the next table's new version is written but never published.
     nxt = names[len(done)]
-    wh.write_version(wh.read(SOURCE_NS, nxt), RAW_NS, nxt)
-    rows = replicate(wh, SOURCE_NS, RAW_NS)
+    wh.write_version(wh.read(source, nxt), target, nxt)
+    rows = replicate(wh, source, target)
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
