@@ -37,3 +37,25 @@ def with_previous(df: DataFrame, group: str, order: Sequence[str], carry: Sequen
     both = rest.unionByName(firsts)
     return both.select(*df.columns, *[F.col(f"_prev.{c}").alias(prefix + c)
                                       for c in list(order) + list(carry)])
+
+
+def running_total(df: DataFrame, group: str, order: Sequence[str], value: str,
+                  bucket: Column, out: str = "running") -> DataFrame:
+    """Add the running sum of `value` (by `order`, inclusive) within each group.
+
+    Sums run inside (group, bucket) windows; each bucket then adds the total
+    of the group's earlier buckets, taken from a table with one row per
+    (group, bucket). `bucket` must be non-decreasing in the first order
+    column. Null values add nothing.
+    """
+    d = df.withColumn("_bucket", bucket)
+    w = (Window.partitionBy(group, "_bucket").orderBy(*order)
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    d = d.withColumn("_in_bucket", F.sum(value).over(w))
+    totals = d.groupBy(group, "_bucket").agg(F.sum(value).alias("_bucket_total"))
+    wb = (Window.partitionBy(group).orderBy("_bucket")
+          .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = totals.select(group, "_bucket", F.sum("_bucket_total").over(wb).alias("_before"))
+    j = d.join(offsets, [group, "_bucket"], "left")
+    running = F.coalesce(F.col("_in_bucket"), F.lit(0)) + F.coalesce(F.col("_before"), F.lit(0))
+    return j.withColumn(out, running).drop("_bucket", "_in_bucket", "_before")

@@ -17,13 +17,14 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hamper.functions.money import MONEY, TOTAL
 from hamper.functions.web import url_path
 from hamper.operators import web
+from hamper.operators.sequences import running_total
 from hamper.streaming.tables import bucket_of, read_partitions, replace_partitions, table_exists
 
 
@@ -179,21 +180,27 @@ def line_prices(lines: DataFrame) -> DataFrame:
 
 
 def refund_alerts_from(refunds: DataFrame, prices: DataFrame) -> DataFrame:
-    """The first refund of each line whose running total exceeds the line's price."""
+    """The first refund of each line whose running total exceeds the line's price.
+
+    Running totals come from running_total (per line and day, plus earlier
+    days' totals), and the alert is the earliest exceeding refund found by
+    an aggregate, so a line with very many refunds is never one task's work.
+    """
     r = refunds.where(F.col("refund_amount_usd").isNotNull()).select(
         "order_item_id", "order_item_refund_id", "created_at",
         F.col("refund_amount_usd").cast(MONEY).alias("amount"))
     j = r.join(prices, "order_item_id")
-    w = Window.partitionBy("order_item_id").orderBy("created_at", "order_item_refund_id")
-    running = (j.withColumn("_run", F.sum("amount").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-               .withColumn("_total", F.sum("amount").over(Window.partitionBy("order_item_id"))))
-    over = running.where(F.col("_run") > F.col("price_usd"))
-    first = over.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
-    return first.select(
+    run = running_total(j, "order_item_id", ["created_at", "order_item_refund_id"], "amount",
+                        F.col("created_at").cast("date"), out="_run")
+    first = (run.where(F.col("_run") > F.col("price_usd"))
+             .groupBy("order_item_id", "price_usd")
+             .agg(F.min(F.struct("created_at", "order_item_refund_id", "_run")).alias("_a")))
+    totals = j.groupBy("order_item_id").agg(F.sum("amount").alias("_total"))
+    return first.join(totals, "order_item_id").select(
         "order_item_id", "price_usd",
-        F.col("order_item_refund_id").alias("alert_refund_id"),
-        F.col("created_at").alias("alert_at"),
-        F.col("_run").cast(TOTAL).alias("refunded_at_alert"),
+        F.col("_a.order_item_refund_id").alias("alert_refund_id"),
+        F.col("_a.created_at").alias("alert_at"),
+        F.col("_a._run").cast(TOTAL).alias("refunded_at_alert"),
         F.col("_total").cast(TOTAL).alias("total_refunded"))
 
 
