@@ -242,28 +242,71 @@ def refund_alerts(spark: SparkSession, source: str, schema: T.StructType, lines:
 # Visits: sessions split at more than 30 idle minutes.
 
 def visits_batch(paths: StreamPaths, gap_minutes: int) -> Callable[[DataFrame, int], None]:
+    """Fold a batch of pageviews into the visits table, touching only what changes.
+
+    A new pageview can only change the visits within `gap` of it. Per
+    session, the window [earliest new hit - gap, latest new hit + gap] is
+    widened to cover the stored visits it overlaps; the visits inside are
+    rebuilt from the landed pageviews of that window alone (read from the
+    month partitions it spans) and replace the old ones. Landed pageviews
+    and visits are partitioned by month.
+    """
+    gap = F.expr(f"INTERVAL {gap_minutes} MINUTES")
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        b = batch.dropDuplicates(["website_pageview_id"]).withColumn(
-            "_bucket", bucket_of("website_session_id"))
-        touched = b.select("_bucket").distinct()
-        old = read_partitions(spark, paths.landed, "_bucket", touched)
-        merged = b if old is None else old.select(*b.columns).unionByName(b).dropDuplicates(
-            ["website_pageview_id"])
-        landed = replace_partitions(merged, paths.landed, "_bucket")
-        v = web.visits(landed, gap_minutes).withColumn("_bucket", bucket_of("website_session_id"))
-        replace_partitions(v, paths.result, "_bucket")
+        month = F.trunc(F.col("created_at").cast("date"), "month")
+        b = batch.dropDuplicates(["website_pageview_id"]).withColumn("_month", month)
+        touched = b.select("_month").distinct()
+        old = read_partitions(spark, paths.landed, "_month", touched)
+        fresh = (b if old is None else b.join(old.select("website_pageview_id"),
+                                              "website_pageview_id", "left_anti")).checkpoint()
+        merged = fresh if old is None else old.select(*b.columns).unionByName(fresh)
+        replace_partitions(merged, paths.landed, "_month")
+        windows = fresh.groupBy("website_session_id").agg(
+            (F.min("created_at") - gap).alias("_lo"), (F.max("created_at") + gap).alias("_hi"))
+        stored = (_read_result(spark, paths.result, VISIT_SCHEMA)
+                  .select("website_session_id", "visit_start", "visit_end", "_month"))
+        hit = stored.join(windows, "website_session_id").where(
+            (F.col("visit_end") >= F.col("_lo")) & (F.col("visit_start") <= F.col("_hi")))
+        span = (windows.unionByName(hit.select(
+                    "website_session_id", F.col("visit_start").alias("_lo"),
+                    F.col("visit_end").alias("_hi")))
+                .groupBy("website_session_id")
+                .agg(F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi"))).checkpoint()
+        months = span.select(F.explode(F.sequence(
+            F.trunc(F.col("_lo").cast("date"), "month"),
+            F.trunc(F.col("_hi").cast("date"), "month"),
+            F.expr("INTERVAL 1 MONTH"))).alias("_month")).distinct()
+        rows = (spark.read.parquet(paths.landed).join(months, "_month", "left_semi")
+                .join(span, "website_session_id")
+                .where(F.col("created_at").between(F.col("_lo"), F.col("_hi")))
+                .select(*batch.columns))
+        rebuilt = web.visits(rows, gap_minutes).withColumn(
+            "_month", F.trunc(F.col("visit_start").cast("date"), "month"))
+        replaced = hit.select("website_session_id", "visit_start").withColumn("_gone", F.lit(True))
+        parts = rebuilt.select("_month").unionByName(hit.select("_month")).distinct()
+        kept = read_partitions(spark, paths.result, "_month", parts)
+        if kept is not None:
+            kept = (kept.join(replaced, ["website_session_id", "visit_start"], "left")
+                    .where(F.col("_gone").isNull()).drop("_gone"))
+            rebuilt = kept.select(*rebuilt.columns).unionByName(rebuilt)
+        replace_partitions(rebuilt, paths.result, "_month")
     return handle
 
 
+VISIT_SCHEMA = ("website_session_id bigint, visit_start timestamp_ntz, visit_end timestamp_ntz, "
+                "pageviews bigint, _month date")
+
+
 def visit_sessions(spark: SparkSession, source: str, schema: T.StructType, paths: StreamPaths,
                    gap_minutes: int = 30, files_per_batch: int | None = None) -> DataFrame:
-    """Visits per tracked session, recomputed for the session buckets a batch touched.
+    """Visits per tracked session, maintained incrementally from the pageview stream.
 
-    Visit boundaries inside a bucket are found with the bucketed,
-    time-ordered neighbour search of hamper.operators.web.visits, so even the
-    never-ending monitor session is spread over many tasks.
+    Visit boundaries are found with the bucketed, time-ordered neighbour
+    search of hamper.operators.web.visits, so even the never-ending monitor
+    session is spread over many tasks, and a batch rebuilds only the visits
+    near its own pageviews.
     """
     run_stream(spark, source, schema, paths, visits_batch(paths, gap_minutes), files_per_batch)
-    return _read_result(spark, paths.result, "website_session_id bigint, visit_start timestamp_ntz,"
-                        " visit_end timestamp_ntz, pageviews bigint, _bucket int").drop("_bucket")
+    return _read_result(spark, paths.result, VISIT_SCHEMA).drop("_month")
