@@ -20,7 +20,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
     fixed point is proportional to the solution of x = (1 - d)/N + d * P x,
     where pages without out-links simply leak their mass (Langville and
     Meyer, "Deeper inside PageRank", 2004). So each step is only a join of
-    the current vector with the normalised out-edges and a sum by
+    the current vector with the normalised out-edges and one sum by
     destination, and the vector is scaled to sum 1 once at the end.
 
     Steps run until the L1 change over a block of steps is below `tol`.
@@ -37,16 +37,17 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
             .select("src", "dst", (F.col("weight") / F.col("_out")).alias("_p"))
             .checkpoint())
     base = (1.0 - damping) / n
+    zero = nodes.select("node", F.lit(0.0).alias("_c"))
     x = nodes.select("node", F.lit(1.0 / n).alias("x")).checkpoint()
     for _ in range(0, max_iter, steps_per_check):
         prev = x
         for _ in range(steps_per_check):
-            inflow = (flow.join(x.withColumnRenamed("node", "src"), "src")
-                      .groupBy(F.col("dst").alias("node"))
-                      .agg(F.sum(F.col("x") * F.col("_p")).alias("_in")))
-            x = nodes.join(inflow, "node", "left").select(
-                "node", (F.lit(base) + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0)))
-                .alias("x"))
+            sent = (flow.join(x.withColumnRenamed("node", "src"), "src")
+                    .select(F.col("dst").alias("node"), (F.col("x") * F.col("_p")).alias("_c")))
+            # Zero rows for every page keep pages without in-links in the result
+            # without a second join.
+            x = (sent.unionByName(zero).groupBy("node")
+                 .agg((F.lit(base) + F.lit(damping) * F.sum("_c")).alias("x")))
         x = x.checkpoint()
         change = (x.join(prev.withColumnRenamed("x", "_old"), "node")
                   .agg(F.sum(F.abs(F.col("x") - F.col("_old")))).first()[0])

@@ -155,9 +155,10 @@ def visits(pageviews: DataFrame, gap_minutes: int = 30, bucket_unit: str = "hour
     """Split sessions into visits separated by more than `gap_minutes` idle.
 
     A pageview starts a visit when its previous hit (over distinct pageview
-    ids, ordered by time then id) is more than the gap earlier. Visit starts
-    are numbered by a running count over (session, time) buckets plus the
-    bucket-level offset, so no session is gathered into one task.
+    ids, ordered by time then id) is more than the gap earlier. Each row then
+    takes the latest visit start at or before it, carried forward within
+    (session, time bucket) windows and across buckets through a table of one
+    row per bucket, so no session is gathered into one task.
     """
     views = pageviews.dropDuplicates(["website_pageview_id"]).select(
         "website_session_id", "created_at", "website_pageview_id")
