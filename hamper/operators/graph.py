@@ -53,6 +53,5 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
                   .agg(F.sum(F.abs(F.col("x") - F.col("_old")))).first()[0])
         if change is not None and change < tol:
             break
-    total = x.agg(F.sum("x").alias("_total")).withColumn("_k", F.lit(1))
-    return x.withColumn("_k", F.lit(1)).join(total, "_k").select(
-        "node", (F.col("x") / F.col("_total")).alias("rank"))
+    total = x.agg(F.sum("x")).first()[0]
+    return x.select("node", (F.col("x") / F.lit(total)).alias("rank"))

@@ -191,3 +191,25 @@ def _carry_forward(df: DataFrame, group: str, order: list[str], value: str, buck
     early = d.where(F.col("_in_bucket").isNull()).join(edges, [group, "_bucket"], "left")
     early = early.withColumn("_visit", F.col("_before")).drop("_before")
     return known.unionByName(early)
+
+
+def landing_page_conversion(summary: DataFrame, orders: DataFrame) -> DataFrame:
+    """Sessions, ordering sessions, orders and revenue per landing page path.
+
+    Orders are reduced to one row per order and summed per session before
+    they meet the session summary, so the join is one row per session.
+    """
+    per_session = (
+        orders.where(F.col("website_session_id").isNotNull()).dropDuplicates(["order_id"])
+        .groupBy("website_session_id")
+        .agg(F.count(F.lit(1)).alias("_orders"),
+             F.sum(F.col("price_usd").cast(MONEY)).alias("_revenue"))
+    )
+    s = summary.select("website_session_id", url_path("landing_url").alias("landing_path"))
+    g = s.join(per_session, "website_session_id", "left").groupBy("landing_path").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count("_orders").alias("ordering_sessions"),
+        F.coalesce(F.sum("_orders"), F.lit(0)).cast("bigint").alias("orders"),
+        F.coalesce(F.sum("_revenue"), F.lit(0)).cast("decimal(22,2)").alias("revenue"),
+    )
+    return g.withColumn("conversion_rate", ratio("ordering_sessions", "sessions"))

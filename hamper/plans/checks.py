@@ -203,8 +203,7 @@ def relation_test_results(name: str, df: DataFrame, tests: dict[str, list[str]],
     out = []
     if preds:
         names = [f"_t{i}" for i in range(len(preds))]
-        one = rows.agg(*[F.count_if(p).alias(n) for n, (_, _, p) in zip(names, preds)],
-                       F.count(F.lit(1)).alias("_rows"))
+        one = rows.agg(*[F.count_if(p).alias(n) for n, (_, _, p) in zip(names, preds)])
         stacked = one.select(F.explode(F.array(*[
             F.struct(F.lit(check).alias("check_name"),
                      F.lit(col).cast("string").alias("column_name"),
@@ -213,13 +212,10 @@ def relation_test_results(name: str, df: DataFrame, tests: dict[str, list[str]],
         out.append(stacked.select(F.lit(name).alias("table_name"), "check_name", "column_name",
                                   "failures"))
         if singular:
-            staged_n = staged_lines.agg(F.count(F.lit(1)).alias("_stg"))
-            both = one.select(F.lit(1).alias("_k"), "_rows").join(
-                staged_n.select(F.lit(1).alias("_k"), "_stg"), "_k")
-            out.append(both.select(
-                F.lit(name).alias("table_name"), F.lit("check_row_count").alias("check_name"),
-                F.lit(None).cast("string").alias("column_name"),
-                (F.col("_rows") != F.col("_stg")).cast("bigint").alias("failures")))
+            rc = checks.row_count_preserved(df, staged_lines).agg(
+                F.count(F.lit(1)).alias("failures")).select(
+                F.lit(None).cast("string").alias("column_name"), "failures")
+            out.append(_result_rows(name, "check_row_count", rc))
     for col in tests.get("unique", []):
         u = checks.duplicate_keys(df, col).agg(F.count(F.lit(1)).alias("failures")).select(
             F.lit(col).alias("column_name"), "failures")

@@ -11,6 +11,8 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -314,21 +316,23 @@ def build_star_schema(spark: SparkSession, root: str) -> DataFrame:
     for v in VIEWS:
         shop.relation(v).createOrReplaceTempView(v)
     written = {}
-    build_failed = set()
     for t in TABLES:
         try:
             written[t] = wh.write_version(shop.relation(t), ANALYTICS_NS, t)
-        except Exception:  # the summary's zero-order guard, for instance
-            build_failed.add(t)
+        except (PySparkException, Py4JJavaError):
+            # A build that fails at run time (the summary's zero-order guard,
+            # for instance) leaves that mart unbuilt and unpublished.
+            continue
     rel = check_jobs.model_relations(shop)
     for t, w in written.items():
         rel[t] = wh.read_version(w)
     results = check_jobs.quality_results(shop, rel).where(~F.col("passed")).groupBy(
         "table_name").agg(F.count(F.lit(1)).alias("n")).collect()
     failing = {r["table_name"]: int(r["n"]) for r in results}
-    counts = {}
-    for name in VIEWS:
-        counts[name] = shop.relation(name).count()
+    view_counts = check_jobs.union_all([
+        shop.relation(v).agg(F.count(F.lit(1)).alias("n")).select(F.lit(v).alias("name"), "n")
+        for v in VIEWS]).collect()
+    counts = {r["name"]: int(r["n"]) for r in view_counts}
     for t in TABLES:
         counts[t] = written[t].rows if t in written else rel[t].count()
     rows = []

@@ -19,6 +19,12 @@ def landing_page_bounce(spark: SparkSession, root: str) -> DataFrame:
     return web.landing_page_bounce(session_summary(spark, root))
 
 
+def landing_page_conversion(spark: SparkSession, root: str) -> DataFrame:
+    shop = Shop(spark, root)
+    return web.landing_page_conversion(web.session_summary(shop.raw("website_pageviews")),
+                                       shop.raw("shop_orders"))
+
+
 def conversion_funnel(spark: SparkSession, root: str) -> DataFrame:
     return web.conversion_funnel(spark, Shop(spark, root).raw("website_pageviews"))
 
@@ -113,6 +119,21 @@ FROM (SELECT {PATH_SQL.replace('pageview_url', 'landing_url')} AS landing_path,
       FROM ({SESSION_SUMMARY_SQL}))
 GROUP BY landing_path"""
 
+LANDING_PAGE_CONVERSION_SQL = f"""
+WITH s AS (SELECT website_session_id, {PATH_SQL.replace('pageview_url', 'landing_url')} AS landing_path
+           FROM ({SESSION_SUMMARY_SQL})),
+     o AS (SELECT website_session_id, COUNT(*) AS n, SUM(CAST(price_usd AS DECIMAL(12,2))) AS rev
+           FROM (SELECT DISTINCT order_id, website_session_id, price_usd FROM shop_orders
+                 WHERE website_session_id IS NOT NULL)
+           GROUP BY website_session_id)
+SELECT s.landing_path, CAST(COUNT(*) AS BIGINT) AS sessions,
+       CAST(COUNT(o.n) AS BIGINT) AS ordering_sessions,
+       CAST(COALESCE(SUM(o.n), 0) AS BIGINT) AS orders,
+       CAST(COALESCE(SUM(o.rev), 0) AS DECIMAL(22,2)) AS revenue,
+       CAST(COUNT(o.n) AS DOUBLE) / COUNT(*) AS conversion_rate
+FROM s LEFT JOIN o ON s.website_session_id = o.website_session_id
+GROUP BY s.landing_path"""
+
 CONVERSION_FUNNEL_SQL = f"""
 WITH p AS (SELECT website_session_id, {PATH_SQL} AS path FROM website_pageviews),
      s(step_no, step_name) AS (VALUES (1, 'landing'), (2, 'shop'), (3, 'product'), (4, 'cart'),

@@ -8,6 +8,7 @@ from tests.oracle import assert_same_rows, duck
 CASES = {
     "session_summary": web.SESSION_SUMMARY_SQL,
     "landing_page_bounce": web.LANDING_PAGE_BOUNCE_SQL,
+    "landing_page_conversion": web.LANDING_PAGE_CONVERSION_SQL,
     "conversion_funnel": web.CONVERSION_FUNNEL_SQL,
     "page_transition_counts": web.PAGE_TRANSITION_COUNTS_SQL,
     "channel_conversion": web.CHANNEL_CONVERSION_SQL,
