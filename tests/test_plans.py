@@ -1,19 +1,25 @@
 """Plan shape: no cross products, no Python row evaluation, pruned scans."""
 
+import inspect
+
 import pytest
 
 from hamper.plans import checks, star, web
 
-JOBS = [getattr(star, n) for n in (
-    "fct_order_items", "monthly_sales_summary", "star_join", "reconcile_monthly", "top_products",
-    "product_performance", "product_pairs", "cross_sell", "product_margins", "revenue_ytd",
-    "weekday_sales_profile", "refund_lag_by_product", "refund_rate_by_channel")] + [
-    getattr(checks, n) for n in ("check_unique", "check_not_null", "check_relationships",
-                                 "check_row_count", "check_order_totals", "check_raw_orphans",
-                                 "quality_report", "contract_violations")] + [
-    getattr(web, n) for n in ("session_summary", "conversion_funnel", "page_transition_counts",
-                              "channel_conversion", "first_touch_attribution", "customer_cohorts",
-                              "approx_top_pages", "sample_orders_by_month")]
+def _jobs():
+    """Every (spark, root) job of the star, check and web modules that only reads."""
+    skip = {"contract_conform", "page_rank_site_graph"}
+    out = []
+    for module in (star, checks, web):
+        for name, fn in vars(module).items():
+            if (inspect.isfunction(fn) and fn.__module__ == module.__name__
+                    and list(inspect.signature(fn).parameters) == ["spark", "root"]
+                    and name not in skip):
+                out.append(fn)
+    return out
+
+
+JOBS = _jobs()
 
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"]
 
