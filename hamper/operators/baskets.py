@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hamper.session import work_dir
+
 
 def order_baskets(lines: DataFrame) -> DataFrame:
     """One row per non-null order: the set of its non-null products.
@@ -19,29 +20,67 @@ def order_baskets(lines: DataFrame) -> DataFrame:
     )
 
 
+def subsets_expr(items: str, k: int) -> str:
+    """SQL for all k-element subsets of a sorted array column, as arrays.
+
+    Built from nested transform/slice calls, so subsets are produced inside
+    each row with no join or shuffle.
+    """
+    names = [f"_x{i}" for i in range(k)]
+    idx = [f"_i{i}" for i in range(k)]
+
+    def level(d: int, start: str) -> str:
+        if d == k - 1:
+            return f"transform(slice({items}, {start}, size({items})), {names[d]} -> array({', '.join(names)}))"
+        nxt = level(d + 1, f"{start} + {idx[d]} + 1")
+        return f"transform(slice({items}, {start}, size({items})), ({names[d]}, {idx[d]}) -> {nxt})"
+
+    expr = level(0, "1")
+    for _ in range(k - 1):
+        expr = f"flatten({expr})"
+    return expr
+
+
 def frequent_itemsets(lines: DataFrame, min_support: float = 0.01, max_size: int = 4) -> DataFrame:
     """Product sets of size 1..max_size in at least ceil(min_support * B) baskets.
 
-    Mining is Spark's parallel FP-growth. The minimum count is fixed exactly
-    from the basket count B (one count job) rather than from a floating-point
-    product, so a support threshold on an exact multiple is not lost to
-    rounding.
+    Level by level: a basket keeps only products that occur in some frequent
+    set of the previous level (Apriori), its k-element subsets are generated
+    inside the row, and the subsets are counted with a map-side-combined
+    aggregate. A product in most baskets therefore costs one partial count
+    per task, never one task holding its baskets. A basket's subsets are
+    bounded by the catalog size, not by the data. The minimum count is
+    computed exactly from the basket count B.
     """
-    baskets = order_baskets(lines)
+    spark = lines.sparkSession
+    work_dir(spark)
+    baskets = order_baskets(lines).checkpoint()
     b = baskets.count()
+    schema = "items array<bigint>, size int, orders bigint, support double"
     if b == 0:
-        return lines.sparkSession.createDataFrame(
-            [], "items array<bigint>, size int, orders bigint, support double")
+        return spark.createDataFrame([], schema)
     min_count = -(-int(round(min_support * 1_000_000)) * b // 1_000_000)
-    model = FPGrowth(itemsCol="items", minSupport=(min_count - 0.5) / b,
-                     minConfidence=1.0).fit(baskets)
-    sets = model.freqItemsets.where(F.size("items") <= max_size)
-    return sets.select(
-        F.array_sort("items").alias("items"),
-        F.size("items").alias("size"),
-        F.col("freq").cast("bigint").alias("orders"),
-        (F.col("freq") / F.lit(b)).alias("support"),
-    )
+    levels = []
+    keep = None
+    for k in range(1, max_size + 1):
+        items = baskets.select(F.col("items") if keep is None else F.array_sort(
+            F.array_intersect("items", F.array(*[F.lit(x).cast("bigint") for x in keep])))
+            .alias("items")).where(F.size("items") >= k)
+        sets = items.select(F.explode(F.expr(subsets_expr("items", k))).alias("items"))
+        counted = (sets.groupBy("items").agg(F.count(F.lit(1)).alias("orders"))
+                   .where(F.col("orders") >= min_count)).checkpoint()
+        found = sorted({x for r in counted.select(F.explode("items")).distinct().collect()
+                        for x in r})
+        if not found:
+            break
+        levels.append(counted.select("items", F.lit(k).alias("size"), "orders"))
+        keep = found
+    if not levels:
+        return spark.createDataFrame([], schema)
+    out = levels[0]
+    for lv in levels[1:]:
+        out = out.unionByName(lv)
+    return out.select("items", "size", "orders", (F.col("orders") / F.lit(b)).alias("support"))
 
 
 def association_rules(itemsets: DataFrame, baskets: int, min_confidence: float = 0.1) -> DataFrame:
