@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hamper.functions.money import TOTAL, month_start, period_start, ratio
 from hamper.functions.web import clean_label
+from hamper.operators.baskets import subsets_expr
 
 
 def top_products(fact: DataFrame, products: DataFrame, as_of: dt.date | str,
@@ -116,17 +117,19 @@ def product_performance(star_rows: DataFrame, grain: str = "month") -> DataFrame
 def product_pairs(fact: DataFrame, min_orders: int = 1) -> DataFrame:
     """Orders containing each unordered pair of distinct products.
 
-    Lines are first reduced to distinct (order, product) pairs, so repeats and
-    a product listed twice count once. Pairs per order are bounded by the
-    catalog size, not by the number of lines, and the self-join is an
-    equi-join on order_id.
+    Each order's lines are reduced to its sorted set of products (a
+    map-side-combined collect per order, bounded by the catalog size), the
+    pairs of that set are generated inside the row, and pairs are counted
+    with a map-side-combined aggregate: one shuffle by order and one by
+    pair, no self-join, and repeats or a product listed twice count once.
     """
-    basket = fact.where(F.col("product_id").isNotNull()).select("order_id", "product_id").distinct()
-    a = basket.select("order_id", F.col("product_id").alias("product_a"))
-    b = basket.select("order_id", F.col("product_id").alias("product_b"))
-    pairs = a.join(b, "order_id").where(F.col("product_a") < F.col("product_b"))
+    basket = (fact.where(F.col("product_id").isNotNull())
+              .groupBy("order_id").agg(F.array_sort(F.collect_set("product_id")).alias("items"))
+              .where(F.size("items") >= 2))
+    pairs = basket.select(F.explode(F.expr(subsets_expr("items", 2))).alias("_pair"))
     return (
-        pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
+        pairs.groupBy(F.col("_pair")[0].alias("product_a"), F.col("_pair")[1].alias("product_b"))
+        .agg(F.count(F.lit(1)).alias("orders"))
         .where(F.col("orders") >= min_orders)
     )
 
