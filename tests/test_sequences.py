@@ -49,3 +49,15 @@ def test_running_total_matches_python(spark):
             total += r[3] or 0
             want[r[2]] = total
     assert got == want
+
+
+def test_subsets_expr_matches_itertools(spark):
+    from itertools import combinations
+
+    from hamper.operators.baskets import subsets_expr
+    arrays = [[], [4], [1, 2], [1, 3, 5, 8], list(range(1, 9))]
+    df = spark.createDataFrame([(i, a) for i, a in enumerate(arrays)], "i int, items array<bigint>")
+    for k in (1, 2, 3, 4):
+        got = {r.i: sorted(tuple(x) for x in r.s)
+               for r in df.select("i", F.expr(subsets_expr("items", k)).alias("s")).collect()}
+        assert got == {i: sorted(combinations(a, k)) for i, a in enumerate(arrays)}
