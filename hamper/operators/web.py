@@ -213,3 +213,34 @@ def landing_page_conversion(summary: DataFrame, orders: DataFrame) -> DataFrame:
         F.coalesce(F.sum("_revenue"), F.lit(0)).cast("decimal(22,2)").alias("revenue"),
     )
     return g.withColumn("conversion_rate", ratio("ordering_sessions", "sessions"))
+
+
+# Bands for session length: (label, lower bound inclusive) in ascending order.
+PAGEVIEW_BANDS = [("1", 1), ("2", 2), ("3-4", 3), ("5-9", 5), ("10+", 10)]
+DURATION_BANDS = [("under 1 min", 0), ("1-10 min", 60), ("10-30 min", 600), ("30 min+", 1800)]
+
+
+def _band(c: F.Column, bands: list[tuple[str, int]]) -> F.Column:
+    expr = F.lit(bands[0][0])
+    for label, low in bands[1:]:
+        expr = F.when(c >= low, F.lit(label)).otherwise(expr)
+    return expr
+
+
+def session_length_distribution(summary: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Sessions per device by pageview-count band and duration band, with each
+    band's share of the device's sessions.
+
+    Pageviews are summarised per session first; the device comes from the
+    session row (trimmed and lower-cased; pageview sessions without a session
+    row are left out). The share uses a window per device over the few
+    aggregated band rows.
+    """
+    dev = sessions.select("website_session_id", clean_label("device_type").alias("device_type"))
+    j = summary.join(dev, "website_session_id")
+    g = j.groupBy("device_type",
+                  _band(F.col("pageviews"), PAGEVIEW_BANDS).alias("pageview_band"),
+                  _band(F.col("duration_seconds"), DURATION_BANDS).alias("duration_band")).agg(
+        F.count(F.lit(1)).alias("sessions"))
+    per_device = F.sum("sessions").over(Window.partitionBy("device_type"))
+    return g.withColumn("share_of_device", ratio("sessions", per_device))

@@ -25,6 +25,12 @@ def landing_page_conversion(spark: SparkSession, root: str) -> DataFrame:
                                        shop.raw("shop_orders"))
 
 
+def session_length_distribution(spark: SparkSession, root: str) -> DataFrame:
+    shop = Shop(spark, root)
+    return web.session_length_distribution(web.session_summary(shop.raw("website_pageviews")),
+                                           shop.raw("website_sessions"))
+
+
 def conversion_funnel(spark: SparkSession, root: str) -> DataFrame:
     return web.conversion_funnel(spark, Shop(spark, root).raw("website_pageviews"))
 
@@ -134,6 +140,23 @@ SELECT s.landing_path, CAST(COUNT(*) AS BIGINT) AS sessions,
 FROM s LEFT JOIN o ON s.website_session_id = o.website_session_id
 GROUP BY s.landing_path"""
 
+SESSION_LENGTH_DISTRIBUTION_SQL = f"""
+WITH s AS (
+  SELECT lower(trim(w.device_type)) AS device_type,
+         CASE WHEN m.pageviews >= 10 THEN '10+' WHEN m.pageviews >= 5 THEN '5-9'
+              WHEN m.pageviews >= 3 THEN '3-4' WHEN m.pageviews >= 2 THEN '2' ELSE '1' END
+           AS pageview_band,
+         CASE WHEN m.duration_seconds >= 1800 THEN '30 min+'
+              WHEN m.duration_seconds >= 600 THEN '10-30 min'
+              WHEN m.duration_seconds >= 60 THEN '1-10 min' ELSE 'under 1 min' END AS duration_band
+  FROM ({SESSION_SUMMARY_SQL}) m JOIN website_sessions w
+    ON m.website_session_id = w.website_session_id),
+     g AS (SELECT device_type, pageview_band, duration_band, CAST(COUNT(*) AS BIGINT) AS sessions
+           FROM s GROUP BY 1, 2, 3)
+SELECT *, CAST(sessions AS DOUBLE) / SUM(sessions) OVER (PARTITION BY device_type)
+            AS share_of_device
+FROM g"""
+
 CONVERSION_FUNNEL_SQL = f"""
 WITH p AS (SELECT website_session_id, {PATH_SQL} AS path FROM website_pageviews),
      s(step_no, step_name) AS (VALUES (1, 'landing'), (2, 'shop'), (3, 'product'), (4, 'cart'),

@@ -9,6 +9,7 @@ CASES = {
     "session_summary": web.SESSION_SUMMARY_SQL,
     "landing_page_bounce": web.LANDING_PAGE_BOUNCE_SQL,
     "landing_page_conversion": web.LANDING_PAGE_CONVERSION_SQL,
+    "session_length_distribution": web.SESSION_LENGTH_DISTRIBUTION_SQL,
     "conversion_funnel": web.CONVERSION_FUNNEL_SQL,
     "page_transition_counts": web.PAGE_TRANSITION_COUNTS_SQL,
     "channel_conversion": web.CHANNEL_CONVERSION_SQL,
