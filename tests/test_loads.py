@@ -141,3 +141,25 @@ def test_conformed_money_types(spark):
         "created_at", F.lit("2024-01-01").cast("timestamp_ntz"))
     out = contracts.conform(df, contracts.RAW_CONTRACTS["products"])
     assert out.columns == ["product_id", "created_at", "product_name", "description"]
+
+
+def test_reload_and_summarize_on_clean_sources(spark, sf001, tmp_path):
+    shop = Shop(spark, sf001)
+    root = str(tmp_path / "clean")
+    clean = {
+        "shop_orders": shop.raw("shop_orders").dropDuplicates(["order_id"]).where(
+            "price_usd < 9999 and cogs_usd < 9999"),
+        "order_items": shop.raw("order_items").dropDuplicates(["order_item_id"]).dropna(
+            subset=["order_id", "is_primary_item", "price_usd", "cogs_usd"]).where(
+            "price_usd < 9999 and cogs_usd < 9999"),
+        "products": shop.raw("products").where(F.char_length("product_name") <= 50),
+    }
+    for name, df in clean.items():
+        df.coalesce(1).write.parquet(f"{root}/{name}.parquet")
+    first = loads.reload_and_summarize(spark, root)
+    types = {f.name: f.dataType.simpleString() for f in first.schema}
+    assert types == loads.SUMMARY_STORED_TYPES
+    rows = sorted(tuple(r)[:-1] for r in first.collect())
+    assert rows and len({(r[0], r[1]) for r in rows}) == len(rows)
+    again = loads.reload_and_summarize(spark, root)
+    assert sorted(tuple(r)[:-1] for r in again.collect()) == rows
