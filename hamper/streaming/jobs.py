@@ -263,7 +263,10 @@ def visits_batch(paths: StreamPaths, gap_minutes: int) -> Callable[[DataFrame, i
                                               "website_pageview_id", "left_anti")).checkpoint()
         merged = fresh if old is None else old.select(*b.columns).unionByName(fresh)
         replace_partitions(merged, paths.landed, "_month")
-        windows = fresh.groupBy("website_session_id").agg(
+        # Windows come from every row of the batch, landed before or not, so a
+        # batch replayed after a failure between the two writes still
+        # rebuilds its visits.
+        windows = b.groupBy("website_session_id").agg(
             (F.min("created_at") - gap).alias("_lo"), (F.max("created_at") + gap).alias("_hi"))
         stored = (_read_result(spark, paths.result, VISIT_SCHEMA)
                   .select("website_session_id", "visit_start", "visit_end", "_month"))

@@ -79,3 +79,37 @@ def test_restart_in_pieces_equals_one_pass(spark, odd_dir, tmp_path, table, name
     _feed(files, incoming, 6)
     out = run()
     assert_same_rows(out, duck(odd_dir), CASES[name])
+
+
+@pytest.mark.parametrize("table,name", [
+    ("order_items", "stream_ingest_order_lines"),
+    ("shop_orders", "stream_orders_upsert"),
+    ("website_pageviews", "stream_hourly_pageviews"),
+    ("order_items", "stream_daily_revenue"),
+    ("order_item_refunds", "stream_refund_alerts"),
+    ("website_pageviews", "stream_visit_sessions"),
+])
+def test_replayed_batch_changes_nothing(spark, odd_dir, tmp_path, table, name):
+    """A micro-batch applied again, as after a failure, leaves the same result."""
+    paths = jobs.StreamPaths(str(tmp_path / "state"))
+    batch = spark.read.parquet(f"{odd_dir}/{table}.parquet")
+    lines = spark.read.parquet(f"{odd_dir}/order_items.parquet")
+    handlers = {
+        "stream_ingest_order_lines": lambda: jobs.ingest_lines_batch(paths),
+        "stream_orders_upsert": lambda: jobs.upsert_batch(paths, "order_id"),
+        "stream_hourly_pageviews": lambda: jobs.hourly_pageviews_batch(paths),
+        "stream_daily_revenue": lambda: jobs.daily_revenue_batch(paths),
+        "stream_refund_alerts": lambda: jobs.refund_alerts_batch(paths, jobs.line_prices(lines)),
+        "stream_visit_sessions": lambda: jobs.visits_batch(paths, 30),
+    }
+    handle = handlers[name]()
+    handle(batch, 0)
+    handle(batch, 0)
+    out = spark.read.parquet(paths.result)
+    if name == "stream_refund_alerts":
+        out = out.where(F.col("order_item_id").isNotNull())
+    cols = [c for c in out.columns if not c.startswith("_")]
+    sql = CASES[name]
+    expected_cols = [d[0] for d in duck(odd_dir).execute(f"SELECT * FROM ({sql}) LIMIT 0").description]
+    assert_same_rows(out.select(*expected_cols), duck(odd_dir), sql)
+    assert set(expected_cols) <= set(cols)
