@@ -49,6 +49,7 @@ def raw_not_null_columns() -> dict[str, list[str]]:
 
 
 def check_unique(spark: SparkSession, root: str) -> DataFrame:
+    """Raw primary-key values stored more than once, with how often."""
     shop = Shop(spark, root)
     return union_all([
         checks.duplicate_keys(shop.raw(t), k).select(F.lit(t).alias("table_name"), "key_value", "n")
@@ -56,6 +57,7 @@ def check_unique(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    """Null counts of the tested raw-table columns, one row per column."""
     shop = Shop(spark, root)
     return union_all([
         checks.null_counts(shop.raw(t), cols).select(F.lit(t).alias("table_name"), "column_name",
@@ -78,11 +80,13 @@ def fact_relationships(fact: DataFrame, products: DataFrame, calendar: DataFrame
 
 
 def check_relationships(spark: SparkSession, root: str) -> DataFrame:
+    """Fact rows whose product, headline product or date has no dimension row."""
     shop = Shop(spark, root)
     return fact_relationships(shop.fact, shop.dim_product, shop.dim_date)
 
 
 def check_accepted_values(spark: SparkSession, root: str) -> DataFrame:
+    """Weekend and refund flags outside true/false, with row counts."""
     shop = Shop(spark, root)
     tests = [("dim_date", shop.dim_date, "is_weekend"),
              ("fct_order_items", shop.fact, "has_refund")]
@@ -93,28 +97,34 @@ def check_accepted_values(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_refund_not_negative(spark: SparkSession, root: str) -> DataFrame:
+    """Fact lines whose summed refund is negative."""
     return checks.refund_not_negative(Shop(spark, root).fact)
 
 
 def check_refund_within_price(spark: SparkSession, root: str) -> DataFrame:
+    """Fact lines refunded for more than their price."""
     return checks.refund_within_price(Shop(spark, root).fact)
 
 
 def check_one_primary_item(spark: SparkSession, root: str) -> DataFrame:
+    """Orders in the fact without exactly one primary line."""
     return checks.one_primary_item(Shop(spark, root).fact)
 
 
 def check_row_count(spark: SparkSession, root: str) -> DataFrame:
+    """One row when the fact's row count differs from the staged lines'."""
     shop = Shop(spark, root)
     return checks.row_count_preserved(shop.fact, shop.stg_order_items)
 
 
 def check_order_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Orders whose header count, price or cost disagrees with their lines."""
     shop = Shop(spark, root)
     return checks.order_totals_mismatch(shop.stg_orders, shop.stg_order_items)
 
 
 def check_raw_orphans(spark: SparkSession, root: str) -> DataFrame:
+    """Raw rows whose reference has no parent row, per relationship."""
     shop = Shop(spark, root)
     return union_all([
         checks.orphan_summary(shop.raw(c), col, shop.raw(p), key).select(
@@ -271,6 +281,7 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
 # Raw contracts and the drift gate.
 
 def contract_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Rows breaking the declared raw contract, per table, rule and column."""
     shop = Shop(spark, root)
     return union_all([contracts.contract_violations(shop.raw(t), c)
                       for t, c in contracts.RAW_CONTRACTS.items()])

@@ -87,6 +87,7 @@ def reload_tables(wh: Warehouse, sources: dict[str, DataFrame],
 
 
 def reload_validated_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Gate, check and replace the three declared raw tables."""
     wh = Warehouse(spark)
     shop = Shop(spark, root)
     rows = reload_tables(wh, {t: shop.raw(t) for t in REQUIRED_COLUMNS})
@@ -129,6 +130,7 @@ def reload_and_summarize(spark: SparkSession, root: str,
 # Replication.
 
 def replicate_raw_schema(spark: SparkSession, root: str) -> DataFrame:
+    """Copy every landed table into the replica namespace."""
     wh = Warehouse(spark)
     source = register_source(wh, root)
     rows = replicate(wh, source, REPLICA_NS)
@@ -214,6 +216,7 @@ def publish_gated_fact(wh: Warehouse, fact: DataFrame,
 
 
 def publish_gated(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the rebuilt fact only when its checks pass on the written files."""
     wh = Warehouse(spark)
     rows, failed, published, visible = publish_gated_fact(wh, Shop(spark, root).fact)
     return spark.createDataFrame(
@@ -299,6 +302,7 @@ def materialize(shop: Shop, wh: Warehouse, namespace: str = ANALYTICS_NS,
 
 
 def materialize_marts(spark: SparkSession, root: str) -> DataFrame:
+    """Register the staging views and store the four marts."""
     materialize(Shop(spark, root), Warehouse(spark))
     rows = [(v, "view") for v in VIEWS] + [(t, "table") for t in TABLES]
     return spark.createDataFrame(rows, "relation_name string, materialization string")

@@ -14,130 +14,160 @@ from hamper.plans.shop import AS_OF, Shop
 
 
 def stg_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Staged orders with money in exact decimals."""
     return Shop(spark, root).stg_orders
 
 
 def stg_order_items(spark: SparkSession, root: str) -> DataFrame:
+    """Staged order lines: boolean primary flag, money in exact decimals."""
     return Shop(spark, root).stg_order_items
 
 
 def stg_order_item_refunds(spark: SparkSession, root: str) -> DataFrame:
+    """Staged refunds with amounts in exact decimals."""
     return Shop(spark, root).stg_order_item_refunds
 
 
 def stg_products(spark: SparkSession, root: str) -> DataFrame:
+    """Staged products with description renamed."""
     return Shop(spark, root).stg_products
 
 
 def stg_users(spark: SparkSession, root: str) -> DataFrame:
+    """Staged customers without credentials."""
     return Shop(spark, root).stg_users
 
 
 def stg_website_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Staged sessions with a boolean repeat flag."""
     return Shop(spark, root).stg_website_sessions
 
 
 def stg_website_pageviews(spark: SparkSession, root: str) -> DataFrame:
+    """Staged pageviews."""
     return Shop(spark, root).stg_website_pageviews
 
 
 def stg_employees(spark: SparkSession, root: str) -> DataFrame:
+    """Staged employees with salary in exact decimals."""
     return Shop(spark, root).stg_employees
 
 
 def int_order_items_with_refunds(spark: SparkSession, root: str) -> DataFrame:
+    """Staged lines with their summed refunds (0.00 when none)."""
     return Shop(spark, root).lines_with_refunds
 
 
 def dim_product(spark: SparkSession, root: str) -> DataFrame:
+    """The product dimension: current attributes only."""
     return Shop(spark, root).dim_product
 
 
 def fct_order_items(spark: SparkSession, root: str) -> DataFrame:
+    """The order-line fact with refunds, order context and profit measures."""
     return Shop(spark, root).fact
 
 
 def monthly_sales_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue, orders, average order value and units per month and product name."""
     return Shop(spark, root).summary
 
 
 def star_join(spark: SparkSession, root: str) -> DataFrame:
+    """Fact lines with calendar attributes and both product roles."""
     return Shop(spark, root).star_rows.select(*marts.STAR_COLUMNS)
 
 
 def monthly_sales_from_star(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly revenue and orders per product name from the fact."""
     return Shop(spark, root).monthly_from_star
 
 
 def reconcile_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Month and product groups where the line-based and star-based sales differ."""
     shop = Shop(spark, root)
     return analyses.reconcile_monthly(shop.summary, shop.monthly_from_star)
 
 
 def latest_monthly_sales(spark: SparkSession, root: str) -> DataFrame:
+    """The ten newest monthly summary rows."""
     return analyses.latest_monthly_sales(Shop(spark, root).summary)
 
 
 def product_revenue_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Month-over-month revenue change per product name."""
     return analyses.product_revenue_trend(Shop(spark, root).summary)
 
 
 def revenue_ytd(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly revenue with its year-to-date running total."""
     return analyses.revenue_ytd(Shop(spark, root).summary)
 
 
 def weekday_sales_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue, orders and units per ISO weekday."""
     shop = Shop(spark, root)
     return analyses.weekday_sales_profile(shop.fact, shop.dim_date)
 
 
 def top_products(spark: SparkSession, root: str) -> DataFrame:
+    """Top five product names by net revenue over the trailing 90 days."""
     shop = Shop(spark, root)
     return analyses.top_products(shop.fact, shop.dim_product, AS_OF)
 
 
 def refund_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Lines, refunded lines and total refunded amount."""
     return analyses.refund_coverage(Shop(spark, root).lines_with_refunds)
 
 
 def measure_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Fact-wide revenue, profit, net revenue and refunds, and whether they balance."""
     return analyses.measure_totals(Shop(spark, root).fact)
 
 
 def product_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue, orders, units and customers per product and month."""
     return analyses.product_performance(Shop(spark, root).star_rows, "month")
 
 
 def product_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Orders holding each pair of distinct products."""
     return analyses.product_pairs(Shop(spark, root).fact)
 
 
 def cross_sell(spark: SparkSession, root: str) -> DataFrame:
+    """Add-on lines per headline product and add-on product."""
     shop = Shop(spark, root)
     return analyses.cross_sell(shop.fact, shop.dim_product)
 
 
 def product_margins(spark: SparkSession, root: str) -> DataFrame:
+    """Profit, net revenue and refund rates per product."""
     shop = Shop(spark, root)
     return analyses.product_margins(shop.fact, shop.dim_product)
 
 
 def basket_size_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Orders and revenue by number of lines per order."""
     return analyses.basket_size_distribution(Shop(spark, root).fact)
 
 
 def refund_lag_by_product(spark: SparkSession, root: str) -> DataFrame:
+    """Refund counts and days from sale to refund per product."""
     shop = Shop(spark, root)
     return analyses.refund_lag_by_product(shop.raw("order_items"), shop.raw("order_item_refunds"))
 
 
 def refund_rate_by_channel(spark: SparkSession, root: str) -> DataFrame:
+    """Refunded share of lines and revenue per source and device."""
     shop = Shop(spark, root)
     return analyses.refund_rate_by_channel(shop.fact, shop.raw("shop_orders"),
                                            shop.raw("website_sessions"))
 
 
 def monthly_refunds(spark: SparkSession, root: str) -> DataFrame:
+    """Refunds issued per calendar month of the refund."""
     shop = Shop(spark, root)
     return analyses.monthly_refunds(shop.raw("order_item_refunds"), shop.raw("order_items"))
 

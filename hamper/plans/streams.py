@@ -34,30 +34,35 @@ def _schema(spark: SparkSession, root: str, table: str):
 
 
 def stream_ingest_order_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Land arriving order lines once each, exact repeats collapsed."""
     return jobs.ingest_order_lines(spark, stream_source(root, "order_items"),
                                    _schema(spark, root, "order_items"),
                                    stream_paths(spark, "ingest_order_lines", root))
 
 
 def stream_orders_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Keep one row per order current from the order stream."""
     return jobs.upsert_orders(spark, stream_source(root, "shop_orders"),
                               _schema(spark, root, "shop_orders"),
                               stream_paths(spark, "orders_upsert", root))
 
 
 def stream_hourly_pageviews(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly pageviews and sessions per path, kept current from the pageview stream."""
     return jobs.hourly_pageviews(spark, stream_source(root, "website_pageviews"),
                                  _schema(spark, root, "website_pageviews"),
                                  stream_paths(spark, "hourly_pageviews", root))
 
 
 def stream_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Daily distinct lines, orders and revenue, kept current from the line stream."""
     return jobs.daily_revenue(spark, stream_source(root, "order_items"),
                               _schema(spark, root, "order_items"),
                               stream_paths(spark, "daily_revenue", root))
 
 
 def stream_refund_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """One alert per line at the refund that exceeds its price."""
     return jobs.refund_alerts(spark, stream_source(root, "order_item_refunds"),
                               _schema(spark, root, "order_item_refunds"),
                               Shop(spark, root).raw("order_items"),
@@ -65,6 +70,7 @@ def stream_refund_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_visit_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Visits split at 30 idle minutes, kept current from the pageview stream."""
     return jobs.visit_sessions(spark, stream_source(root, "website_pageviews"),
                                _schema(spark, root, "website_pageviews"),
                                stream_paths(spark, "visit_sessions", root))

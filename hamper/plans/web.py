@@ -12,39 +12,47 @@ from hamper.plans.shop import Shop
 
 
 def session_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per session: pageviews, landing and exit page, duration and bounce."""
     return web.session_summary(Shop(spark, root).raw("website_pageviews"))
 
 
 def landing_page_bounce(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions and bounce rate per landing page path."""
     return web.landing_page_bounce(session_summary(spark, root))
 
 
 def landing_page_conversion(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions, orders, revenue and conversion per landing page path."""
     shop = Shop(spark, root)
     return web.landing_page_conversion(web.session_summary(shop.raw("website_pageviews")),
                                        shop.raw("shop_orders"))
 
 
 def session_length_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions per device by pageview-count and duration band."""
     shop = Shop(spark, root)
     return web.session_length_distribution(web.session_summary(shop.raw("website_pageviews")),
                                            shop.raw("website_sessions"))
 
 
 def conversion_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions reaching each of the seven browse-to-buy steps."""
     return web.conversion_funnel(spark, Shop(spark, root).raw("website_pageviews"))
 
 
 def page_transition_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Direct moves between page paths within sessions."""
     return web.page_transition_counts(Shop(spark, root).raw("website_pageviews"))
 
 
 def channel_conversion(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions, orders, conversion and revenue per source, campaign and device."""
     shop = Shop(spark, root)
     return web.channel_conversion(shop.raw("website_sessions"), shop.raw("shop_orders"))
 
 
 def first_touch_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Customers, orders and revenue per source of each customer's first session."""
     shop = Shop(spark, root)
     return web.first_touch_attribution(shop.raw("website_sessions"), shop.raw("shop_orders"))
 
@@ -61,34 +69,42 @@ def page_rank_site_graph(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """Customers active in each month after their first-order month."""
     return customers.customer_cohorts(Shop(spark, root).raw("shop_orders"))
 
 
 def repeat_customers(spark: SparkSession, root: str) -> DataFrame:
+    """New and returning customers and guest orders per month."""
     return customers.repeat_customers(Shop(spark, root).raw("shop_orders"))
 
 
 def customer_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
+    """Orders, first and last order, revenue and average order value per customer."""
     return customers.customer_lifetime_value(Shop(spark, root).raw("shop_orders"))
 
 
 def duplicate_accounts_by_email(spark: SparkSession, root: str) -> DataFrame:
+    """Customer accounts sharing one email once case and surrounding blanks are ignored."""
     return customers.duplicate_accounts_by_email(Shop(spark, root).raw("shop_users"))
 
 
 def approx_monthly_visitors(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct sessions and signed-in visitors per month (HyperLogLog++)."""
     return approx.monthly_visitors(Shop(spark, root).raw("website_sessions"))
 
 
 def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Order counts and approximate median, 90th and 99th percentile order value per month."""
     return approx.order_value_quantiles(Shop(spark, root).raw("shop_orders"))
 
 
 def approx_top_pages(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most viewed page paths, counted in one map-side-combined pass."""
     return approx.top_pages(Shop(spark, root).raw("website_pageviews"))
 
 
 def sample_orders_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """A reproducible 1% Bernoulli sample of orders."""
     return approx.sample_orders_by_month(Shop(spark, root).raw("shop_orders"))
 
 
