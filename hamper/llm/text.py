@@ -19,6 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 CHUNK_BYTES = 1 << 19
+CHUNK_ROWS = 1 << 14
 SHINGLE_WORDS = 5
 
 _RADIX = 0x9E3779B97F4A7C15
@@ -46,6 +47,7 @@ def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, int
     first = 0
     while first < len(texts):
         end = max(first + 1, int(np.searchsorted(offsets, offsets[first] + limit, "right")) - 1)
+        end = min(end, first + CHUNK_ROWS)
         yield first, end, data[offsets[first]:offsets[end]], offsets[first:end + 1] - offsets[first]
         first = end
 
