@@ -96,27 +96,29 @@ def elements(texts: pa.Array) -> pa.Array:
     return pa.array(out, pa.list_(pa.int64()))
 
 
-def overlaps(left: pa.Array, right: pa.Array) -> pa.Array:
-    """Overlap of pairs of bags given as `elements`."""
-    out = np.zeros(len(left))
-    for i, (a, b) in enumerate(zip(left, right)):
-        a, b = a.values.to_numpy(), b.values.to_numpy()
-        both = len(np.intersect1d(a, b, assume_unique=True))
-        out[i] = both / max(1, len(a) + len(b) - both)
-    return pa.array(out)
-
-
-def _linked(pairs: DataFrame, bag: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose texts overlap enough."""
+def common(left: pa.Array, right: pa.Array) -> pa.Array:
+    """Number of elements that two bags, given as `elements`, have in common."""
+    return pa.array([len(np.intersect1d(a.values.to_numpy(), b.values.to_numpy(), assume_unique=True))
+                     for a, b in zip(left, right)], pa.int64())
+
+
+def _compared(pairs: DataFrame, bag: DataFrame) -> DataFrame:
+    """Pairs (a, b) with the size of what their texts have in `common`, and whether that makes them `linked`."""
     left, right = (bag.select(F.col("n").alias(x), F.col("elements").alias(f"{x}_bag")) for x in "ab")
-    both = pairs.join(left, "a").join(right, "b")
-    return both.where(F.arrow_udf(overlaps, "double")("a_bag", "b_bag") >= OVERLAP).select("a", "b")
+    both = pairs.join(left, "a").join(right, "b").withColumn("common", F.arrow_udf(common, "bigint")("a_bag", "b_bag"))
+    total = F.size("a_bag") + F.size("b_bag") - F.col("common")
+    return both.select("a", "b", "common", (F.col("common") >= OVERLAP * total).alias("linked"))
 
 
-def _may_overlap(a: str, b: str) -> Column:
-    """Whether the shingles that either text shares with any other would do for a link."""
-    most = F.least(F.col(f"{a}.shared"), F.col(f"{b}.shared"))
-    return most >= OVERLAP * (F.col(f"{a}.size") + F.col(f"{b}.size") - most)
+def _may_link(a: str, b: str) -> Column:
+    """Whether two texts of a band can overlap enough.
+
+    What both have in common lies either in what each has in common with the
+    band's centre, or in what each shares with any text besides.
+    """
+    inside = F.least(F.col(f"{a}.common"), F.col(f"{b}.common"))
+    outside = F.least(*[F.col(f"{x}.shared") - F.col(f"{x}.common") for x in (a, b)])
+    return inside + outside >= OVERLAP * (F.col(f"{a}.size") + F.col(f"{b}.size") - inside - outside)
 
 
 def text_links(texts: DataFrame, docs: DataFrame, key: str) -> DataFrame:
@@ -126,8 +128,7 @@ def text_links(texts: DataFrame, docs: DataFrame, key: str) -> DataFrame:
     with one of them only: the one with the least share of shingles of its
     own, to which nearly all links of a group of edited copies lead. Then
     every remaining pair of a band whose texts are not yet connected is
-    compared too, unless the shingles that they share with any text at all
-    cannot make a link.
+    compared too, unless the counts known by then rule out a link.
     """
     member = texts.select("n", F.explode("bands").alias("band"))
     shared = member.groupBy("band").agg(F.min("n").alias("lo"), F.max("n").alias("hi")).where("lo < hi").select("band")
@@ -148,19 +149,20 @@ def text_links(texts: DataFrame, docs: DataFrame, key: str) -> DataFrame:
 
     centre = member.groupBy("band").agg(F.min("n").alias("centre"))
     pairs = member.join(centre, "band").where("n <> centre").select(F.col("n").alias("a"), F.col("centre").alias("b")).distinct()
-    links = stored(_linked(pairs, bag))
+    pairs = stored(_compared(pairs, bag))
+    links = pairs.where("linked").select("a", "b")
 
     roots = components(links)
     member = member.join(roots, member["n"] == roots["node"], "left").select(
         "band", "n", "size", "shared", F.coalesce("root", "n").alias("root"))
     mixed = member.groupBy("band").agg(F.min("root").alias("main"), F.max("root").alias("last"), F.min("n").alias("centre"))
-    member = stored(member.join(mixed.where("main < last").drop("last"), "band"))
-    apart = (F.col("x.band") == F.col("y.band")) & (F.col("x.root") != F.col("y.root")) & _may_overlap("x", "y")
+    member = member.join(mixed.where("main < last").drop("last"), "band").where("n <> centre")
+    member = stored(member.join(pairs.select(F.col("a").alias("n"), F.col("b").alias("centre"), "common"), ["n", "centre"]))
+    apart = (F.col("x.band") == F.col("y.band")) & (F.col("x.root") != F.col("y.root")) & _may_link("x", "y")
     once = (F.col("y.root") == F.col("y.main")) | (F.col("x.n") < F.col("y.n"))
-    rest = member.where("root <> main and n <> centre").alias("x").join(
-        member.where("n <> centre").alias("y"), apart & once)
+    rest = member.where("root <> main").alias("x").join(member.alias("y"), apart & once)
     rest = rest.select(F.col("x.n").alias("a"), F.col("y.n").alias("b")).distinct()
-    links = links.unionByName(_linked(rest, bag))
+    links = links.unionByName(_compared(rest, bag).where("linked").select("a", "b"))
     back = ranked.select(F.col("rank"), F.col("n"))
     for end in "ab":
         links = links.join(back.withColumnsRenamed({"rank": end, "n": f"{end}_n"}), end)
