@@ -194,6 +194,14 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     return docs.join(classes, F.col(key) == F.col("node_key")).drop(key, "node_key")
 
 
+def first_of_class(docs: DataFrame) -> DataFrame:
+    """One document of each class: the one whose doc_id names the class. Of repeated rows one stays."""
+    packed = docs.select(F.struct("*").alias("document"), "doc_id", "text")
+    kept = duplicate_classes(packed).where(F.col("doc_id").eqNullSafe(F.col("class_id")))
+    # Rows of one doc_id may hold different texts of the class.
+    return kept.dropDuplicates(["class_id"]).select("document.*")
+
+
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Class of near duplicates of every document."""
     return duplicate_classes(spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")).drop("text")
