@@ -35,6 +35,11 @@ def unused(df: DataFrame, *names: str) -> list[str]:
     return out
 
 
+def small(table: DataFrame, rows: int) -> DataFrame:
+    """The table, to be broadcast in joins if it has at most BROADCAST_ROWS narrow rows."""
+    return F.broadcast(table) if rows <= BROADCAST_ROWS else table
+
+
 def attach(df: DataFrame, table: DataFrame, keys: dict[str, str], rows: int) -> DataFrame:
     """Left join with a table that has `rows` narrow rows, one for each key; null keys match.
 
@@ -42,7 +47,5 @@ def attach(df: DataFrame, table: DataFrame, keys: dict[str, str], rows: int) ->
     BROADCAST_ROWS rows the table is broadcast; beyond, Spark picks the join
     and splits hot keys.
     """
-    if rows <= BROADCAST_ROWS:
-        table = F.broadcast(table)
     on = [df[a].eqNullSafe(table[b]) for a, b in keys.items()]
-    return df.join(table, on, "left").drop(*[table[b] for b in keys.values()])
+    return df.join(small(table, rows), on, "left").drop(*[table[b] for b in keys.values()])

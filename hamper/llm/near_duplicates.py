@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hamper.llm.components import components
-from hamper.llm.frames import stored, unused
+from hamper.llm.frames import small, stored, unused
 from hamper.llm.text import chunks, mix, shingles, words
 
 OVERLAP = 0.8
@@ -134,7 +134,8 @@ def text_links(texts: DataFrame, docs: DataFrame, key: str) -> DataFrame:
     shared = member.groupBy("band").agg(F.min("n").alias("lo"), F.max("n").alias("hi")).where("lo < hi").select("band")
     member = stored(member.join(shared, "band"))
     wanted = texts.join(member.select("n").distinct(), "n").select("n", F.col(key).alias("text_key"), F.col("doc_id").alias("first_id"))
-    bag = docs.join(wanted, (docs[key] == wanted["text_key"]) & docs["doc_id"].eqNullSafe(wanted["first_id"]))
+    wanted = stored(wanted)
+    bag = docs.join(small(wanted, wanted.count()), (docs[key] == wanted["text_key"]) & docs["doc_id"].eqNullSafe(wanted["first_id"]))
     bag = stored(bag.select("n", F.arrow_udf(elements, "array<bigint>")("text").alias("elements")).dropDuplicates(["n"]))
 
     single = bag.select("n", F.explode("elements").alias("e")).groupBy("e").agg(F.count("*").alias("c"), F.min("n").alias("n"))

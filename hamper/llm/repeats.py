@@ -56,22 +56,36 @@ def strips(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
         stretch_hashes(sums, first, first + count - 1 + REPEAT_BYTES)
 
 
-def text_strips(texts: pa.Array) -> pa.Array:
-    """Strips of each text; `again` marks those that equal an earlier one of the same text."""
-    ends, columns = [np.zeros(1, np.int64)], [[] for _ in range(5)]
-    for _, _, data, offsets in chunks(texts):
-        text, first, count, anchor, strip = strips(data, offsets)
-        _, one = np.unique(mix(strip + text.astype(np.uint64)), return_index=True)
-        again = np.ones(len(text), bool)
-        again[one] = False
-        for column, x in zip(columns, (first.astype(np.int32), count.astype(np.int32), anchor.view(np.int64),
-                                       strip.view(np.int64), again)):
-            column.append(x)
-        ends.append(ends[-1][-1] + np.cumsum(np.bincount(text, minlength=len(offsets) - 1)))
-    values = [pa.array(np.concatenate(c)) if c else pa.array([], t) for c, t in
-              zip(columns, (pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.bool_()))]
-    return pa.ListArray.from_arrays(pa.array(np.concatenate(ends).astype(np.int32)), pa.StructArray.from_arrays(
-        values, ["first", "count", "anchor", "strip", "again"]))
+#: What is known of a strip from the texts at hand: nothing yet, that it repeats as a whole, or that it may in part.
+ASK, AGAIN, LOOK = 0, 1, 2
+
+
+def text_strips(texts: pa.Array, ids: pa.Array) -> pa.Array:
+    """Strips of each text, with what the other texts at hand tell about them.
+
+    A strip that equals an earlier one repeats. Of the rest two for each
+    anchor have to be compared with other texts; if there are more, then these
+    may repeat in part whatever comes out. So an anchor that very many texts
+    have stays a small group in every later step.
+    """
+    parts, ids = [], ids.to_numpy(zero_copy_only=False)
+    for begin, _, data, offsets in chunks(texts):
+        text, *rest = strips(data, offsets)
+        parts.append((text + begin, *rest))
+    text, first, count, anchor, strip = (np.concatenate(x) for x in zip(*parts)) if parts else strips(np.empty(0, np.uint8), np.zeros(1, int))
+    order = np.lexsort((first, text, ids[text], strip))
+    key, row, doc = strip[order], text[order], ids[text][order]
+    head = np.append(True, key[1:] != key[:-1])[:len(key)]
+    least = doc[np.maximum.accumulate(np.where(head, np.arange(len(key)), 0))]
+    state = np.full(len(key), ASK, np.int8)
+    state[order[(doc > least) | (~head & (row == np.roll(row, 1)))]] = AGAIN
+    left = np.flatnonzero(state == ASK)
+    left = left[np.lexsort((ids[text][left], anchor[left]))]
+    state[left[2:][anchor[left[2:]] == anchor[left[:-2]]]] = LOOK
+    ends = np.searchsorted(text, np.arange(len(texts) + 1))
+    return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.StructArray.from_arrays(
+        [pa.array(x) for x in (first.astype(np.int32), count.astype(np.int32), anchor.view(np.int64), strip.view(np.int64), state)],
+        ["first", "count", "anchor", "strip", "state"]))
 
 
 def sort_suffixes(data: np.ndarray, starts: np.ndarray, depth: int = REPEAT_BYTES) -> tuple[np.ndarray, np.ndarray]:
@@ -173,15 +187,17 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     docs has doc_id (not null), text (not null) and text_hash.
     """
     found = docs.select("doc_id", "text_hash", F.inline(F.arrow_udf(
-        text_strips, "array<struct<first: int, count: int, anchor: bigint, strip: bigint, again: boolean>>")("text")))
-    anchors = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    found = stored(found.join(anchors, "anchor"))
-    firsts = found.groupBy("anchor", "strip").agg(F.min("doc_id").alias("first_id"))
-    several = firsts.groupBy("anchor").agg(F.min("strip").alias("lo"), F.max("strip").alias("hi")).select(
-        "anchor", (F.col("lo") < F.col("hi")).alias("several"))
-    found = found.join(firsts, ["anchor", "strip"]).join(several, "anchor").withColumn(
-        "again", F.col("again") | (F.col("doc_id") > F.col("first_id")))
-    found = stored(found.where("again or several").select("doc_id", "text_hash", "first", "count", "again"))
+        text_strips, "array<struct<first: int, count: int, anchor: bigint, strip: bigint, state: tinyint>>")("text", "doc_id")))
+    # Strips that need no comparison are spread by their place.
+    anchor = F.when(F.col("state") == ASK, F.col("anchor")).otherwise(F.xxhash64("text_hash", "first"))
+    asked, ask = found.withColumn("anchor", anchor), F.col("state") == ASK
+    same, near = Window.partitionBy("anchor", "strip"), Window.partitionBy("anchor")
+    asked = asked.withColumns({"least": F.min(F.when(ask, F.col("doc_id"))).over(same),
+                               "lo": F.min(F.when(ask, F.col("strip"))).over(near),
+                               "hi": F.max(F.when(ask, F.col("strip"))).over(near)})
+    again = (F.col("state") == AGAIN) | (ask & (F.col("doc_id") > F.col("least")))
+    found = stored(asked.withColumn("again", again).where(
+        F.col("again") | (F.col("state") == LOOK) | (F.col("lo") < F.col("hi"))).select("doc_id", "text_hash", "first", "count", "again"))
     whole = found.where("again").select("doc_id", "text_hash", F.struct(
         F.col("first").alias("start"), (F.col("first") + F.col("count") + REPEAT_BYTES - 1).alias("end")).alias("span"))
 
@@ -203,10 +219,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     keyed = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-2**63)).alias("doc_id"), text.alias("text"),
-                        F.xxhash64(text).alias("text_hash"), F.col("doc_id").alias("id"))
-    spans = repeated_spans(keyed.select("doc_id", "text", "text_hash"))
+                        F.xxhash64(text).alias("text_hash"))
+    spans = repeated_spans(keyed)
     result = F.arrow_udf(cut, "n_bytes long, n_removed long, n_spans long, kept_sha256 string")("text", "spans")
-    return keyed.join(spans, ["doc_id", "text_hash"], "left").select(F.col("id").alias("doc_id"), result.alias("r")).select(
+    return keyed.join(spans, ["doc_id", "text_hash"], "left").select(
+        F.when(F.col("doc_id") > -2**63, F.col("doc_id")).alias("doc_id"), result.alias("r")).select(
         "doc_id", "r.*")
 
 
