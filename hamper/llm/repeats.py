@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hamper.llm.frames import stored
-from hamper.llm.text import chunks, mix, prefix_hashes, stretch_hashes
+from hamper.llm.text import chunks, leftmost_least, mix, prefix_hashes, stretch_hashes
 
 REPEAT_BYTES = 100
 GRAM_BYTES = 24
@@ -36,14 +36,7 @@ def strips(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
         return empty
     sums = prefix_hashes(data)
     at = np.arange(len(data) - GRAM_BYTES + 1)
-    least, place, width = stretch_hashes(sums, at, at + GRAM_BYTES), at.astype(np.int32), 1
-    grams = REPEAT_BYTES - GRAM_BYTES + 1
-    while width < grams:  # leftmost least gram of twice as many, up to a whole window
-        step = min(width, grams - width)
-        later = least[step:] < least[:-step]
-        least = np.where(later, least[step:], least[:-step])
-        place = np.where(later, place[step:], place[:-step])
-        width += step
+    least, place = leftmost_least(stretch_hashes(sums, at, at + GRAM_BYTES), REPEAT_BYTES - GRAM_BYTES + 1)
     lengths = np.diff(offsets)
     text = np.repeat(np.arange(len(lengths)), lengths)[:len(place)]
     begins = np.flatnonzero(np.arange(len(place)) + REPEAT_BYTES <= offsets[1:][text])

@@ -134,3 +134,16 @@ def shingles(words: Words, size: int = SHINGLE_WORDS) -> Words:
         values[at], keep[at] = total, True
     counts = np.where(counts >= size, counts - size + 1, np.minimum(counts, 1))
     return Words(mix(values[keep]), np.concatenate([[0], np.cumsum(counts)]))
+
+
+def leftmost_least(values: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Least of the `width` values from each place on, and where it first stands."""
+    if len(values) < width:
+        return np.empty(0, np.uint64), np.empty(0, np.int32)
+    least, place, done = values, np.arange(len(values), dtype=np.int32), 1
+    while done < width:
+        step = min(done, width - done)
+        later = least[step:] < least[:-step]
+        least, place = np.where(later, least[step:], least[:-step]), np.where(later, place[step:], place[:-step])
+        done += step
+    return least, place
