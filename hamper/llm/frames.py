@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hamper.session import work_dir
@@ -35,6 +35,11 @@ def unused(df: DataFrame, *names: str) -> list[str]:
     return out
 
 
+def text_number(text: Column) -> Column:
+    """A number below 2**24 that tells apart the few texts which share a doc_id, and takes little room."""
+    return F.pmod(F.xxhash64(text), F.lit(2**24))
+
+
 def small(table: DataFrame, rows: int) -> DataFrame:
     """The table, to be broadcast in joins if it has at most BROADCAST_ROWS narrow rows."""
     return F.broadcast(table) if rows <= BROADCAST_ROWS else table

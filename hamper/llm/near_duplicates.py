@@ -171,14 +171,15 @@ def text_links(texts: DataFrame, docs: DataFrame, key: str) -> DataFrame:
 
 
 def duplicate_classes(docs: DataFrame) -> DataFrame:
-    """Add `class_id`, the least doc_id among a document's near duplicates and copies; its own if it has none.
+    """Add `class_number` and `class_id`, the least doc_id among a document's near duplicates and copies; its own if it has none.
 
     Equal texts are handled as one, however many there are. Null and empty
     texts are copies of each other; texts without words have only exact
     copies. Null doc_ids are passed over for class_id unless a class has no
-    others. A column named class_id is replaced.
+    others. class_number tells apart classes whose texts share a doc_id; it may
+    differ between runs. Columns named like these two are replaced.
     """
-    docs = docs.drop("class_id")
+    docs = docs.drop("class_id", "class_number")
     (key,) = unused(docs, "text_key")
     keyed = docs.withColumn("text", F.coalesce("text", F.lit(""))).select(
         F.unhex(F.md5(F.col("text"))).alias(key), "doc_id", "text")
@@ -188,9 +189,9 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     roots = components(text_links(texts, keyed, key))
     linked = roots.join(texts.select(F.col("n").alias("node"), "doc_id", key), "node")
     classes = linked.groupBy("root").agg(F.min("doc_id").alias("class_id"))
-    linked = linked.join(classes, "root").select(F.col(key).alias("node_key"), "class_id")
-    classes = texts.select(key, "doc_id").join(linked, F.col(key) == F.col("node_key"), "left").select(
-        F.col(key).alias("node_key"), F.coalesce("class_id", "doc_id").alias("class_id"))
+    linked = linked.join(classes, "root").select(F.col(key).alias("node_key"), "class_id", "root")
+    classes = texts.select(key, "doc_id", "n").join(linked, F.col(key) == F.col("node_key"), "left").select(
+        F.col(key).alias("node_key"), F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("root", "n").alias("class_number"))
     docs = docs.withColumn(key, F.unhex(F.md5(F.coalesce("text", F.lit("")))))
     return docs.join(classes, F.col(key) == F.col("node_key")).drop(key, "node_key")
 
@@ -200,9 +201,9 @@ def first_of_class(docs: DataFrame) -> DataFrame:
     packed = docs.select(F.struct("*").alias("document"), "doc_id", "text")
     kept = duplicate_classes(packed).where(F.col("doc_id").eqNullSafe(F.col("class_id")))
     # Rows of one doc_id may hold different texts of the class.
-    return kept.dropDuplicates(["class_id"]).select("document.*")
+    return kept.dropDuplicates(["class_number"]).select("document.*")
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Class of near duplicates of every document."""
-    return duplicate_classes(spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")).drop("text")
+    return duplicate_classes(spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")).select("doc_id", "class_id")

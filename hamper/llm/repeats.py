@@ -1,7 +1,7 @@
 """Remove long stretches of bytes that occur earlier in the corpus.
 
 Comparing all suffixes of a corpus is not needed to find every repeat of 100
-bytes. Of the 24-byte grams in each 100-byte window the least, by hash, is
+bytes. Of the 40-byte grams in each 100-byte window the least, by hash, is
 its anchor. Windows next to each other with the same anchor form a strip, and
 equal windows lie in strips with equal anchors. So strips whose anchor occurs
 once are done with, and equal strips repeat as a whole.
@@ -21,11 +21,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hamper.llm.frames import stored
+from hamper.llm.frames import stored, text_number
 from hamper.llm.text import chunks, leftmost_least, mix, prefix_hashes, stretch_hashes
 
 REPEAT_BYTES = 100
-GRAM_BYTES = 24
+GRAM_BYTES = 40
 SHALLOW_BYTES = 32
 
 
@@ -212,7 +212,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     keyed = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-2**63)).alias("doc_id"), text.alias("text"),
-                        F.xxhash64(text).alias("text_hash"))
+                        text_number(text).alias("text_hash"))
     spans = repeated_spans(keyed)
     result = F.arrow_udf(cut, "n_bytes long, n_removed long, n_spans long, kept_sha256 string")("text", "spans")
     return keyed.join(spans, ["doc_id", "text_hash"], "left").select(
