@@ -121,8 +121,13 @@ def order_totals_mismatch(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def orphan_summary(child: DataFrame, column: str, parent: DataFrame, key: str) -> DataFrame:
-    """One row: orphan_rows and orphan_values of one reference (zero when clean)."""
-    o = missing_parents(child, column, parent, key)
-    return o.agg(F.count(F.lit(1)).alias("orphan_rows"),
-                 F.count_distinct(column).alias("orphan_values"))
+    """One row: orphan_rows and orphan_values of one reference (zero when clean).
+
+    Rows are counted per value first, so a value that many rows refer to is
+    one row in the join.
+    """
+    values = child.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_rows"))
+    o = missing_parents(values, column, parent, key)
+    return o.agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("orphan_rows"),
+                 F.count(F.lit(1)).alias("orphan_values"))
 

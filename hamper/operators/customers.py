@@ -45,14 +45,12 @@ def customer_cohorts(orders: DataFrame) -> DataFrame:
 def repeat_customers(orders: DataFrame) -> DataFrame:
     """Per month: orders, customers, new and returning customers, guest orders."""
     co = customer_orders(orders)
-    first = co.groupBy("user_id").agg(F.min("month").alias("_first_month"))
-    j = co.join(first, "user_id")
-    g = j.groupBy("month").agg(
+    new = (co.groupBy("user_id").agg(F.min("month").alias("month"))
+           .groupBy("month").agg(F.count(F.lit(1)).alias("_new")))
+    g = co.groupBy("month").agg(
         F.count_distinct("order_id").alias("orders"),
         F.count_distinct("user_id").alias("customers"),
-        F.count_distinct(F.when(F.col("month") == F.col("_first_month"), F.col("user_id")))
-        .alias("new_customers"),
-    )
+    ).join(new, "month", "left").withColumn("new_customers", F.coalesce("_new", F.lit(0)))
     guests = (
         orders.where(F.col("user_id").isNull())
         .groupBy(month_start("created_at").alias("month"))
@@ -77,8 +75,12 @@ def customer_lifetime_value(orders: DataFrame) -> DataFrame:
 
 
 def email_key(email) -> F.Column:
-    """Email with surrounding white space removed and letters lower-cased."""
-    return F.lower(F.regexp_replace(email, r"(?U)^\s+|\s+$", ""))
+    """Email with surrounding white space removed and letters lower-cased one by one.
+
+    Lower-casing whole text would make two characters of a dotted capital I
+    and choose a sigma by its place in the word.
+    """
+    return F.lower(F.translate(F.regexp_replace(email, r"(?U)^\s+|\s+$", ""), "\u0130\u03a3", "i\u03c3"))
 
 
 def duplicate_accounts_by_email(users: DataFrame) -> DataFrame:

@@ -53,5 +53,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
                   .agg(F.sum(F.abs(F.col("x") - F.col("_old")))).first()[0])
         if change is not None and change < tol:
             break
+    else:
+        raise RuntimeError(f"PageRank still changes by {change} after {max_iter} steps")
     total = x.agg(F.sum("x")).first()[0]
     return x.select("node", (F.col("x") / F.lit(total)).alias("rank"))

@@ -156,10 +156,10 @@ def replica_parity(spark: SparkSession, root: str) -> DataFrame:
     for t in RAW_TABLES:
         for layer, ns, name in (("source", source, t), ("replica", REPLICA_NS, t),
                                 ("warehouse", WAREHOUSE_NS, t.upper())):
-            counts.append(wh.read(ns, name).select(
-                F.lit(t).alias("table_name"), F.lit(layer).alias("layer")))
-    union = check_jobs.union_all(counts)
-    per = union.groupBy("table_name", "layer").agg(F.count(F.lit(1)).alias("row_count"))
+            # A global count has a row for an empty table too.
+            counts.append(wh.read(ns, name).agg(F.count(F.lit(1)).alias("row_count")).select(
+                F.lit(t).alias("table_name"), F.lit(layer).alias("layer"), "row_count"))
+    per = check_jobs.union_all(counts)
     src = per.where(F.col("layer") == "source").select(
         "table_name", F.col("row_count").alias("_src"))
     return per.join(src, "table_name").select(

@@ -7,18 +7,21 @@ import tempfile
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None,
                   app_name: str = "hamper") -> SparkSession:
     """Create (or reuse) a session with adaptive execution and UTC time.
 
     Adaptive query execution coalesces small shuffle partitions, turns joins
     against small sides into broadcast joins only after measuring them, and
-    splits skewed join partitions. The web UI stays off.
+    splits skewed join partitions. The web UI stays off. shuffle_partitions is
+    for small local runs; without it Spark's own number holds.
     """
+    builder = SparkSession.builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = (
-        SparkSession.builder.master(master)
+        builder
         .appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")

@@ -2,6 +2,7 @@ import math
 
 import pytest
 
+from hamper.operators import customers, graph
 from hamper.plans import web
 from tests.oracle import assert_same_rows, duck
 
@@ -99,3 +100,17 @@ def test_sample_rate_per_month(spark, data_dir, folder):
     assert sorted(r.order_id for r in sample.collect()) == sorted(r.order_id for r in rows)
     assert sample.columns == ["order_id", "created_at", "website_session_id", "user_id",
                               "primary_product_id", "items_purchased", "price_usd", "cogs_usd"]
+
+
+def test_email_key_lowers_letters_one_by_one(spark):
+    df = spark.createDataFrame([(1, " İda@x.example"), (2, "ida@x.example"), (3, "ΟΣ"), (4, "οσ")],
+                               "user_id long, email string")
+    found = customers.duplicate_accounts_by_email(df).collect()
+    assert sorted(r.user_ids for r in found) == [[1, 2], [3, 4]]
+
+
+def test_page_rank_reports_that_it_has_not_settled(spark):
+    nodes = spark.createDataFrame([("a",), ("b",), ("c",)], "node string")
+    edges = spark.createDataFrame([("a", "b", 1.0), ("b", "a", 1.0), ("c", "a", 1.0)], "src string, dst string, weight double")
+    with pytest.raises(RuntimeError):
+        graph.page_rank(nodes, edges, max_iter=1, steps_per_check=1)
