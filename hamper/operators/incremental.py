@@ -1,11 +1,9 @@
 """Incremental maintenance: keyed upserts with conflict quarantine, line
 quarantine with reasons, and refresh of the order-line fact from new rows.
 
-Stored tables are partitioned by a hash bucket of their key, and each step
-rewrites only the buckets its input touches (see
-hamper.streaming.tables.replace_partitions). Every step is a pure function
-of the stored rows and its input, so repeating a step after a failure, or
-on purpose, leaves the same table.
+Stored tables are logs of batches (see hamper.streaming.tables): a step
+writes only what its input changes, and repeating it after a failure, or on
+purpose, leaves the same table.
 """
 
 from __future__ import annotations
@@ -14,9 +12,12 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hamper.operators import marts, staging
-from hamper.streaming.tables import bucket_of, read_partitions, replace_partitions, table_exists
+from hamper.session import work_dir
+from hamper.sources import storage
+from hamper.streaming.tables import BATCH, latest, read_log, write_batch, write_keys
 
 # ---------------------------------------------------------------------------
 # Keyed upsert with conflict quarantine.
@@ -36,26 +37,19 @@ def split_conflicts(increment: DataFrame, key: str) -> tuple[DataFrame, DataFram
     return good.select(*increment.columns), bad.select(*increment.columns)
 
 
-def upsert(spark: SparkSession, rows: DataFrame, key: str, path: str) -> None:
-    """Insert new keys and replace whole rows of known keys, bucket by bucket."""
-    b = rows.withColumn("_bucket", bucket_of(key))
-    touched = b.select("_bucket").distinct()
-    old = read_partitions(spark, path, "_bucket", touched)
-    merged = b if old is None else (
-        old.select(*b.columns).join(b.select(key), key, "left_anti").unionByName(b))
-    replace_partitions(merged, path, "_bucket")
+def apply_increment(increment: DataFrame, key: str, target: str, quarantine: str, increment_name: str) -> None:
+    """Upsert an increment's clean rows; record its conflicting rows under its name.
 
-
-def apply_increment(spark: SparkSession, increment: DataFrame, key: str, target: str,
-                    quarantine: str, increment_name: str) -> None:
-    """Upsert an increment's clean rows; record its conflicting rows under its name."""
+    Of the increments that hold a key, the one whose name sorts last counts.
+    """
     good, bad = split_conflicts(increment, key)
-    upsert(spark, good, key, target)
-    replace_partitions(bad.withColumn("_increment", F.lit(increment_name)), quarantine, "_increment")
+    write_keys(good, None, [key], target, increment_name)
+    write_batch(bad, quarantine, increment_name)
 
 
-def read_table(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(path).select(*columns)
+def merged_rows(spark: SparkSession, target: str, schema: T.StructType, key: str) -> DataFrame:
+    """The upserted table: whole rows, each key once."""
+    return latest(spark, target, schema, [key], batch="string")
 
 
 # ---------------------------------------------------------------------------
@@ -106,7 +100,7 @@ def clean_lines(lines: DataFrame, rejections: DataFrame) -> DataFrame:
 # Incremental refresh of the order-line fact.
 
 class FactState:
-    """Stored history of the fact's inputs, the fact itself and a batch ledger."""
+    """Stored history of the fact's inputs, the fact itself and records of the batches applied."""
 
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
@@ -115,25 +109,19 @@ class FactState:
     def path(self, name: str) -> str:
         return f"{self.base}/{name}"
 
-    def applied(self, batch: str) -> bool:
-        if not table_exists(self.spark, self.path("ledger")):
-            return False
-        return self.spark.read.parquet(self.path("ledger")).where(
-            F.col("_batch") == batch).limit(1).count() > 0
+    def applied(self) -> int:
+        """Number of batches that are part of the fact; they are numbered from 0."""
+        return len(storage.names(self.spark, self.path("applied")))
 
-    def history(self, name: str, schema) -> DataFrame:
-        if not table_exists(self.spark, self.path(name)):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(self.path(name)).drop("_batch")
+    def history(self, name: str, schema: T.StructType, batches: int) -> DataFrame:
+        """Rows that the first batches brought."""
+        return read_log(self.spark, self.path(name), schema).where(F.col(BATCH) < batches).drop(BATCH)
 
     def fact(self) -> DataFrame:
-        if not table_exists(self.spark, self.path("fact")):
-            return self.spark.createDataFrame([], marts_fact_schema(self.spark))
-        return (self.spark.read.parquet(self.path("fact"))
-                .where(F.col("order_item_id").isNotNull()).select(*marts.FACT_COLUMNS))
+        return latest(self.spark, self.path("fact"), fact_schema(self.spark), ["order_item_id"], self.applied())
 
 
-def marts_fact_schema(spark: SparkSession):
+def fact_schema(spark: SparkSession) -> T.StructType:
     empty_lines = spark.createDataFrame([], "order_item_id bigint, created_at timestamp_ntz, "
                                         "order_id bigint, product_id bigint, is_primary_item "
                                         "smallint, price_usd double, cogs_usd double")
@@ -154,49 +142,38 @@ def fact_rows(lines: DataFrame, refunds: DataFrame, orders: DataFrame) -> DataFr
     return marts.fct_order_items(with_refunds, staging.stg_orders(orders))
 
 
-def refresh_fact(state: FactState, batch: str, new_lines: DataFrame, new_refunds: DataFrame,
-                 new_orders: DataFrame) -> bool:
-    """Fold one batch of new rows into the stored fact; False if already applied.
+def refresh_fact(state: FactState, lines: DataFrame, refunds: DataFrame, orders: DataFrame) -> bool:
+    """Fold the landed rows that are not yet part of the stored fact into it; False if there are none.
 
-    1. The batch's rows are appended to the stored history under the batch
-       name (rewriting that partition, so a retried append cannot double).
+    1. The new rows, repeats included, are what the tables hold beyond the
+       stored history. They are added to it as the next batch.
     2. Affected lines: ids of new lines and of new refunds, and every line
        of an order that gained a row.
     3. Their fact rows are recomputed from the full history of just those
-       lines, their refunds and their orders.
-    4. Fact buckets holding an affected id are rewritten: unaffected rows
-       kept, affected rows replaced.
-    5. The batch name is added to the ledger; a known batch is skipped.
+       lines, their refunds and their orders, and replace the older ones.
+    4. A record of the batch makes all of this count. A batch that failed
+       before it has no effect and is written anew.
+
+    Rows that have left the landed tables stay in the fact.
     """
-    spark = state.spark
-    if state.applied(batch):
+    spark, batch = state.spark, state.applied()
+    work_dir(spark)
+    new, all_ = [], []
+    for name, df in (("lines", lines), ("refunds", refunds), ("orders", orders)):
+        write_batch(df.exceptAll(state.history(name, df.schema, batch)), state.path(name), batch)
+        new.append(read_log(spark, state.path(name), df.schema).where(F.col(BATCH) == batch))
+        all_.append(state.history(name, df.schema, batch + 1))
+    if all(df.isEmpty() for df in new):
         return False
-    for name, df in (("lines", new_lines), ("refunds", new_refunds), ("orders", new_orders)):
-        replace_partitions(df.withColumn("_batch", F.lit(batch)), state.path(name), "_batch")
-    lines = state.history("lines", new_lines.schema)
-    refunds = state.history("refunds", new_refunds.schema)
-    orders = state.history("orders", new_orders.schema)
-    changed_orders = new_orders.select("order_id").where(F.col("order_id").isNotNull()).distinct()
+    changed_orders = new[2].select("order_id").where(F.col("order_id").isNotNull()).distinct()
     affected = reduce(DataFrame.unionByName, [
-        new_lines.select("order_item_id"),
-        new_refunds.select("order_item_id"),
-        lines.join(changed_orders, "order_id", "left_semi").select("order_item_id"),
+        new[0].select("order_item_id"),
+        new[1].select("order_item_id"),
+        all_[0].join(changed_orders, "order_id", "left_semi").select("order_item_id"),
     ]).where(F.col("order_item_id").isNotNull()).distinct().checkpoint()
-    a_lines = lines.join(affected, "order_item_id", "left_semi")
-    a_refunds = refunds.join(affected, "order_item_id", "left_semi")
-    a_orders = orders.join(a_lines.select("order_id").distinct(), "order_id", "left_semi")
-    fresh = fact_rows(a_lines, a_refunds, a_orders).withColumn("_bucket", bucket_of("order_item_id"))
-    touched = affected.select(bucket_of("order_item_id").alias("_bucket")).distinct()
-    old = read_partitions(spark, state.path("fact"), "_bucket", touched)
-    if old is None:
-        merged = fresh
-    else:
-        merged = old.join(affected, "order_item_id", "left_anti").select(*fresh.columns).unionByName(fresh)
-    # Buckets whose affected lines all left the fact keep one marker row, so
-    # they are still rewritten.
-    markers = touched.select(*[F.lit(None).cast(f.dataType).alias(f.name)
-                               for f in fresh.schema if f.name != "_bucket"], "_bucket")
-    replace_partitions(merged.unionByName(markers), state.path("fact"), "_bucket")
-    replace_partitions(spark.createDataFrame([(True, batch)], "applied boolean, _batch string"),
-                       state.path("ledger"), "_batch")
+    a_lines = all_[0].join(affected, "order_item_id", "left_semi")
+    a_refunds = all_[1].join(affected, "order_item_id", "left_semi")
+    a_orders = all_[2].join(a_lines.select("order_id").distinct(), "order_id", "left_semi")
+    write_keys(fact_rows(a_lines, a_refunds, a_orders), affected, ["order_item_id"], state.path("fact"), batch)
+    storage.touch(spark, f"{state.path('applied')}/{batch:09d}")
     return True

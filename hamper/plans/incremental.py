@@ -9,16 +9,18 @@ from pyspark.sql import functions as F
 
 from hamper.operators import incremental
 from hamper.plans.shop import Shop
-from hamper.session import work_dir
+from hamper.session import state_dir
+from hamper.sources.warehouse import Warehouse
 
 # Lines stored before this time form the first increment; the rest the second.
 MERGE_SPLIT = "2025-01-01 00:00:00"
 # Rows stored before this time are the fact's history; later rows refresh it.
 REFRESH_CUTOFF = "2025-07-01 00:00:00"
+LINES_NS = "lines"             # clean and quarantined order lines
 
 
 def _folder(spark: SparkSession, name: str, root: str) -> str:
-    return f"{work_dir(spark)}/{name}-{hashlib.sha1(root.encode()).hexdigest()[:10]}"
+    return f"{state_dir(spark)}/{name}-{hashlib.sha1(root.encode()).hexdigest()[:10]}"
 
 
 def merge_order_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -31,36 +33,34 @@ def merge_order_lines(spark: SparkSession, root: str) -> DataFrame:
     a = lines.where(F.col("created_at") < split)
     b = lines.where(~(F.col("created_at") < split) | F.col("created_at").isNull())
     for name, inc in (("A", a), ("B", b), ("B", b)):
-        incremental.apply_increment(spark, inc, "order_item_id", f"{base}/target",
-                                    f"{base}/quarantine", name)
-    return incremental.read_table(spark, f"{base}/target", lines.columns)
+        incremental.apply_increment(inc, "order_item_id", f"{base}/target", f"{base}/quarantine", name)
+    return incremental.merged_rows(spark, f"{base}/target", lines.schema, "order_item_id")
 
 
 def quarantine_bad_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Write the clean lines and the quarantined (id, reason) pairs; return the latter."""
-    shop = Shop(spark, root)
+    """Publish the clean lines and the quarantined (id, reason) pairs; return the latter."""
+    shop, wh = Shop(spark, root), Warehouse(spark)
     lines = shop.raw("order_items")
-    base = _folder(spark, "line_quarantine", root)
-    rejected = incremental.line_rejections(lines, shop.raw("shop_orders"), shop.raw("products"))
-    rejected.write.mode("overwrite").parquet(f"{base}/quarantine")
-    incremental.clean_lines(lines, spark.read.parquet(f"{base}/quarantine")).write.mode(
-        "overwrite").parquet(f"{base}/clean")
-    return spark.read.parquet(f"{base}/quarantine")
+    rejected = wh.write_version(incremental.line_rejections(lines, shop.raw("shop_orders"), shop.raw("products")),
+                                LINES_NS, "quarantined_lines")
+    clean = wh.write_version(incremental.clean_lines(lines, wh.read_version(rejected)), LINES_NS, "clean_lines")
+    wh.publish(LINES_NS, "quarantined_lines", rejected)
+    wh.publish(LINES_NS, "clean_lines", clean)
+    return wh.read_version(rejected)
 
 
 def incremental_fact_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Build the fact from rows before mid-2025, refresh it with the later rows,
-    refresh again with the same rows (a no-op), and return the fact."""
+    """Bring the stored fact up to date with the landed rows: first with those from
+    before mid-2025, then with all, then again with nothing new. A later run
+    folds in what has landed since."""
     shop = Shop(spark, root)
-    cut = F.lit(REFRESH_CUTOFF).cast("timestamp_ntz")
+    before = F.col("created_at") < F.lit(REFRESH_CUTOFF).cast("timestamp_ntz")
     state = incremental.FactState(spark, _folder(spark, "fact_refresh", root))
-    tables = {t: shop.raw(t) for t in ("order_items", "order_item_refunds", "shop_orders")}
-    early = {t: df.where(F.col("created_at") < cut) for t, df in tables.items()}
-    late = {t: df.where(~(F.col("created_at") < cut) | F.col("created_at").isNull())
-            for t, df in tables.items()}
-    for name, part in (("history", early), ("after-cutoff", late), ("after-cutoff", late)):
-        incremental.refresh_fact(state, name, part["order_items"], part["order_item_refunds"],
-                                 part["shop_orders"])
+    tables = [shop.raw(t) for t in ("order_items", "order_item_refunds", "shop_orders")]
+    if not state.applied():
+        incremental.refresh_fact(state, *[t.where(before) for t in tables])
+    for _ in range(2):
+        incremental.refresh_fact(state, *tables)
     return state.fact()
 
 

@@ -13,7 +13,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from hamper.plans.shop import Shop
-from hamper.session import work_dir
+from hamper.session import state_dir
 from hamper.sources.raw import table_path
 from hamper.streaming import jobs
 
@@ -26,7 +26,7 @@ def stream_source(root: str, table: str) -> str:
 
 def stream_paths(spark: SparkSession, name: str, root: str) -> jobs.StreamPaths:
     tag = hashlib.sha1(root.encode()).hexdigest()[:10]
-    return jobs.StreamPaths(f"{work_dir(spark)}/streams/{name}-{tag}")
+    return jobs.StreamPaths(f"{state_dir(spark)}/streams/{name}-{tag}")
 
 
 def _schema(spark: SparkSession, root: str, table: str):

@@ -36,9 +36,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int | None = Non
 
 
 def work_dir(spark: SparkSession) -> str:
-    """Shared folder for written tables, checkpoints and stream state.
+    """Shared folder for checkpoints and tables that only this application reads.
 
-    It is the cluster's ``spark.checkpoint.dir``. Only a local-mode session
+    It lies in the cluster's ``spark.checkpoint.dir``. Only a local-mode session
     without that setting gets a fresh temporary folder of its own.
     """
     sc = spark.sparkContext
@@ -52,3 +52,13 @@ def work_dir(spark: SparkSession) -> str:
     folder = tempfile.mkdtemp(prefix="hamper-")
     sc.setCheckpointDir(folder)
     return sc.getCheckpointDir().rstrip("/")
+
+
+def state_dir(spark: SparkSession) -> str:
+    """Shared folder for published tables and stream state, which later applications find again.
+
+    It is ``spark.checkpoint.dir`` itself, below which Spark gives each
+    application a checkpoint folder with a new name.
+    """
+    own = work_dir(spark)
+    return (spark.sparkContext.getConf().get("spark.checkpoint.dir") or own.rpartition("/")[0]).rstrip("/")

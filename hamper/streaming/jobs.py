@@ -4,12 +4,12 @@ Each job reads a folder (or glob) of Parquet files as a stream with the
 table's declared schema, processes micro-batches with foreachBatch, and
 records progress in a checkpoint folder, so a stopped job restarted with the
 same folders resumes where it stopped: files already committed are not read
-again, and a batch cut off midway is replayed onto partitions that it
-rewrites deterministically.
+again, and a batch cut off midway is replayed over what it wrote itself.
 
-State lives in partitioned Parquet tables, not in the streaming state
-store, so it is shared by all executors, survives their loss and does not
-grow a per-key in-memory state without bound.
+Landed rows and results are Parquet logs of batches (hamper.streaming.tables),
+not entries of the streaming state store, so they are shared by all executors,
+survive their loss and do not grow a per-key in-memory state without bound.
+Each job is a batch handler and a reader of the result that it keeps.
 """
 
 from __future__ import annotations
@@ -25,7 +25,8 @@ from hamper.functions.money import MONEY, TOTAL
 from hamper.functions.web import url_path
 from hamper.operators import web
 from hamper.operators.sequences import running_total
-from hamper.streaming.tables import bucket_of, read_partitions, replace_partitions, table_exists
+from hamper.session import work_dir
+from hamper.streaming.tables import BATCH, columns, latest, read_log, write_batch, write_keys
 
 
 @dataclass
@@ -58,116 +59,111 @@ def run_stream(spark: SparkSession, source: str, schema: T.StructType, paths: St
     q.awaitTermination()
 
 
-def _read_result(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
-    if not table_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(path)
+def _month(time: str) -> F.Column:
+    return F.trunc(F.col(time).cast("date"), "month")
 
 
 # ---------------------------------------------------------------------------
 # Raw line ingestion: every distinct row once.
 
 def ingest_lines_batch(paths: StreamPaths) -> Callable[[DataFrame, int], None]:
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        cols = batch.columns
-        b = batch.distinct().withColumn("_bucket", bucket_of(*cols))
-        touched = b.select("_bucket").distinct()
-        old = read_partitions(spark, paths.result, "_bucket", touched)
-        merged = b if old is None else old.select(*cols, "_bucket").unionByName(b).distinct()
-        replace_partitions(merged, paths.result, "_bucket")
-    return handle
+    return lambda batch, batch_id: write_batch(batch.distinct(), paths.result, batch_id)
+
+
+def ingested_lines(spark: SparkSession, paths: StreamPaths, schema: T.StructType) -> DataFrame:
+    return read_log(spark, paths.result, schema).drop(BATCH).distinct()
 
 
 def ingest_order_lines(spark: SparkSession, source: str, schema: T.StructType,
                        paths: StreamPaths, files_per_batch: int | None = None) -> DataFrame:
-    """Append arriving order lines to the raw lines table, exact repeats collapsed.
-
-    Rows are bucketed by a hash of all their columns, so a repeat, however
-    late, lands in the bucket holding its twin and is merged away there.
-    """
+    """Append arriving order lines to the raw lines table; repeats, however late, are read once."""
     run_stream(spark, source, schema, paths, ingest_lines_batch(paths), files_per_batch)
-    return _read_result(spark, paths.result, schema).select(*schema.fieldNames())
+    return ingested_lines(spark, paths, schema)
 
 
 # ---------------------------------------------------------------------------
 # Order upsert by key.
 
 def upsert_batch(paths: StreamPaths, key: str) -> Callable[[DataFrame, int], None]:
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        b = batch.dropDuplicates([key]).withColumn("_bucket", bucket_of(key))
-        touched = b.select("_bucket").distinct()
-        old = read_partitions(spark, paths.result, "_bucket", touched)
-        if old is None:
-            merged = b
-        else:
-            kept = old.join(b.select(key), key, "left_anti").select(*b.columns)
-            merged = kept.unionByName(b)
-        replace_partitions(merged, paths.result, "_bucket")
-    return handle
+    return lambda batch, batch_id: write_keys(batch.dropDuplicates([key]), None, [key], paths.result, batch_id)
+
+
+def upserted_rows(spark: SparkSession, paths: StreamPaths, schema: T.StructType, key: str) -> DataFrame:
+    return latest(spark, paths.result, schema, [key])
 
 
 def upsert_orders(spark: SparkSession, source: str, schema: T.StructType, paths: StreamPaths,
                   files_per_batch: int | None = None) -> DataFrame:
     """Merge arriving order rows by order_id: new keys inserted, known keys replaced."""
     run_stream(spark, source, schema, paths, upsert_batch(paths, "order_id"), files_per_batch)
-    return _read_result(spark, paths.result, schema).select(*schema.fieldNames())
+    return upserted_rows(spark, paths, schema, "order_id")
 
 
 # ---------------------------------------------------------------------------
-# Month-partitioned aggregates: land distinct rows by month, recompute the
-# months a batch touched.
+# Aggregates by month: land the rows, recompute the months a batch touched.
+
+def _land_by_month(batch: DataFrame, batch_id: int, paths: StreamPaths) -> DataFrame:
+    """Add the batch to the landed rows; returns those of its months, of which there are few."""
+    rows = batch.distinct().withColumn("_month", _month("created_at"))
+    write_batch(rows, paths.landed, batch_id, part="_month")
+    return _landed(batch.sparkSession, paths, rows.schema, [r[0] for r in rows.select("_month").distinct().collect()])
+
+
+def _landed(spark: SparkSession, paths: StreamPaths, schema: T.StructType, months: list) -> DataFrame:
+    wanted = F.col("_month").isin([m for m in months if m])
+    if None in months:
+        wanted |= F.col("_month").isNull()
+    return read_log(spark, paths.landed, schema).where(wanted).drop(BATCH)
 
-def _land_by_month(batch: DataFrame, paths: StreamPaths, dedupe: list[str] | None) -> DataFrame:
-    spark = batch.sparkSession
-    b = batch.withColumn("_month", F.trunc(F.col("created_at").cast("date"), "month"))
-    b = b.dropDuplicates(dedupe) if dedupe else b.distinct()
-    touched = b.select("_month").distinct()
-    old = read_partitions(spark, paths.landed, "_month", touched)
-    merged = b if old is None else old.select(*b.columns).unionByName(b)
-    merged = merged.dropDuplicates(dedupe) if dedupe else merged.distinct()
-    return replace_partitions(merged, paths.landed, "_month")
+
+HOURLY = columns(hour_start="timestamp_ntz", path="string", pageviews="long", sessions="long", _month="date")
 
 
 def hourly_pageviews_batch(paths: StreamPaths) -> Callable[[DataFrame, int], None]:
     def handle(batch: DataFrame, batch_id: int) -> None:
-        months = _land_by_month(batch, paths, ["website_pageview_id"])
-        agg = months.groupBy("_month", F.date_trunc("hour", "created_at").cast("timestamp_ntz")
-                           .alias("hour_start"), url_path("pageview_url").alias("path")).agg(
+        views = _land_by_month(batch, batch_id, paths).dropDuplicates(["website_pageview_id"])
+        agg = views.groupBy("_month", F.date_trunc("hour", "created_at").cast("timestamp_ntz")
+                            .alias("hour_start"), url_path("pageview_url").alias("path")).agg(
             F.count(F.lit(1)).alias("pageviews"),
             F.count_distinct("website_session_id").alias("sessions"))
-        replace_partitions(agg, paths.result, "_month")
+        write_keys(agg, None, ["_month"], paths.result, batch_id)
     return handle
 
 
+def hourly_counts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    return latest(spark, paths.result, HOURLY, ["_month"]).drop("_month")
+
+
 def hourly_pageviews(spark: SparkSession, source: str, schema: T.StructType, paths: StreamPaths,
                      files_per_batch: int | None = None) -> DataFrame:
     """Pageviews and sessions per hour and page path; late rows update their month."""
     run_stream(spark, source, schema, paths, hourly_pageviews_batch(paths), files_per_batch)
-    return _read_result(spark, paths.result, "hour_start timestamp_ntz, path string, "
-                        "pageviews bigint, sessions bigint, _month date").select(
-        "hour_start", "path", "pageviews", "sessions")
+    return hourly_counts(spark, paths)
+
+
+DAILY = columns(sale_date="date", lines="long", orders="long", revenue="decimal(22,2)", _month="date")
 
 
 def daily_revenue_batch(paths: StreamPaths) -> Callable[[DataFrame, int], None]:
     def handle(batch: DataFrame, batch_id: int) -> None:
-        months = _land_by_month(batch, paths, None)
-        agg = months.groupBy("_month", F.col("created_at").cast("date").alias("sale_date")).agg(
+        lines = _land_by_month(batch, batch_id, paths).distinct()
+        agg = lines.groupBy("_month", F.col("created_at").cast("date").alias("sale_date")).agg(
             F.count(F.lit(1)).alias("lines"),
             F.count_distinct("order_id").alias("orders"),
             F.sum(F.col("price_usd").cast(MONEY)).cast(TOTAL).alias("revenue"))
-        replace_partitions(agg, paths.result, "_month")
+        write_keys(agg, None, ["_month"], paths.result, batch_id)
     return handle
 
 
+def revenue_by_day(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    return latest(spark, paths.result, DAILY, ["_month"]).drop("_month")
+
+
 def daily_revenue(spark: SparkSession, source: str, schema: T.StructType, paths: StreamPaths,
                   files_per_batch: int | None = None) -> DataFrame:
     """Distinct lines, distinct orders and exact revenue per sale date."""
     run_stream(spark, source, schema, paths, daily_revenue_batch(paths), files_per_batch)
-    return _read_result(spark, paths.result, "sale_date date, lines bigint, orders bigint, "
-                        "revenue decimal(22,2), _month date").select(
-        "sale_date", "lines", "orders", "revenue")
+    return revenue_by_day(spark, paths)
 
 
 # ---------------------------------------------------------------------------
@@ -204,102 +200,80 @@ def refund_alerts_from(refunds: DataFrame, prices: DataFrame) -> DataFrame:
         F.col("_total").cast(TOTAL).alias("total_refunded"))
 
 
+ALERTS = columns(order_item_id="long", price_usd="decimal(12,2)", alert_refund_id="long", alert_at="timestamp_ntz",
+                 refunded_at_alert="decimal(22,2)", total_refunded="decimal(22,2)")
+
+
 def refund_alerts_batch(paths: StreamPaths, prices: DataFrame) -> Callable[[DataFrame, int], None]:
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        b = batch.distinct().withColumn("_bucket", bucket_of("order_item_id"))
-        touched = b.select("_bucket").distinct()
-        old = read_partitions(spark, paths.landed, "_bucket", touched)
-        merged = b if old is None else old.select(*b.columns).unionByName(b).distinct()
-        landed = replace_partitions(merged, paths.landed, "_bucket")
-        alerts = refund_alerts_from(landed, prices)
-        # One marker row (null line id) per touched bucket, so a bucket whose
-        # lines no longer alert is still rewritten and keeps no stale alert.
-        markers = touched.select(*[F.lit(None).cast(f.dataType).alias(f.name)
-                                   for f in alerts.schema], "_bucket")
-        out = alerts.withColumn("_bucket", bucket_of("order_item_id")).unionByName(markers)
-        replace_partitions(out, paths.result, "_bucket")
+        write_batch(batch.distinct(), paths.landed, batch_id)
+        touched = batch.select("order_item_id").distinct()
+        refunds = read_log(batch.sparkSession, paths.landed, batch.schema).drop(BATCH)
+        refunds = refunds.join(touched, "order_item_id", "left_semi").distinct()
+        write_keys(refund_alerts_from(refunds, prices), touched, ["order_item_id"], paths.result, batch_id)
     return handle
 
 
+def current_alerts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    return latest(spark, paths.result, ALERTS, ["order_item_id"])
+
+
 def refund_alerts(spark: SparkSession, source: str, schema: T.StructType, lines: DataFrame,
                   paths: StreamPaths, files_per_batch: int | None = None) -> DataFrame:
     """One alert per line at the refund that pushes its refunds above its price.
 
-    Each batch recomputes the alerts of the key buckets it touched from all
-    refunds landed there, so arrival order cannot change the result and a
-    replayed batch rewrites the same alerts.
+    Each batch recomputes the alerts of its lines from all their refunds, so
+    arrival order cannot change the result.
     """
+    work_dir(spark)
     prices = line_prices(lines).checkpoint()
     run_stream(spark, source, schema, paths, refund_alerts_batch(paths, prices), files_per_batch)
-    return _read_result(spark, paths.result, "order_item_id bigint, price_usd decimal(12,2), "
-                        "alert_refund_id bigint, alert_at timestamp_ntz, "
-                        "refunded_at_alert decimal(22,2), total_refunded decimal(22,2), "
-                        "_bucket int").where(F.col("order_item_id").isNotNull()).drop("_bucket")
+    return current_alerts(spark, paths)
 
 
 # ---------------------------------------------------------------------------
 # Visits: sessions split at more than 30 idle minutes.
 
+VISIT = ["website_session_id", "visit_start"]
+VISITS = columns(website_session_id="long", visit_start="timestamp_ntz", visit_end="timestamp_ntz", pageviews="long")
+
+
 def visits_batch(paths: StreamPaths, gap_minutes: int) -> Callable[[DataFrame, int], None]:
     """Fold a batch of pageviews into the visits table, touching only what changes.
 
     A new pageview can only change the visits within `gap` of it. Per
     session, the window [earliest new hit - gap, latest new hit + gap] is
-    widened to cover the stored visits it overlaps; the visits inside are
-    rebuilt from the landed pageviews of that window alone (read from the
-    month partitions it spans) and replace the old ones. Landed pageviews
-    and visits are partitioned by month.
+    widened to cover the stored visits it overlaps. The visits inside are
+    rebuilt from the landed pageviews of that window alone, read from the
+    months it spans, and replace the old ones, which are gone if no new one
+    begins when they did. Pageviews meet windows by session and day, which
+    spreads a session that never ends over many tasks.
     """
     gap = F.expr(f"INTERVAL {gap_minutes} MINUTES")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        month = F.trunc(F.col("created_at").cast("date"), "month")
-        b = batch.dropDuplicates(["website_pageview_id"]).withColumn("_month", month)
-        touched = b.select("_month").distinct()
-        old = read_partitions(spark, paths.landed, "_month", touched)
-        fresh = (b if old is None else b.join(old.select("website_pageview_id"),
-                                              "website_pageview_id", "left_anti")).checkpoint()
-        merged = fresh if old is None else old.select(*b.columns).unionByName(fresh)
-        replace_partitions(merged, paths.landed, "_month")
-        # Windows come from every row of the batch, landed before or not, so a
-        # batch replayed after a failure between the two writes still
-        # rebuilds its visits.
+        work_dir(spark)
+        b = batch.dropDuplicates(["website_pageview_id"]).withColumn("_month", _month("created_at"))
+        write_batch(b, paths.landed, batch_id, part="_month")
         windows = b.groupBy("website_session_id").agg(
             (F.min("created_at") - gap).alias("_lo"), (F.max("created_at") + gap).alias("_hi"))
-        stored = (_read_result(spark, paths.result, VISIT_SCHEMA)
-                  .select("website_session_id", "visit_start", "visit_end", "_month"))
-        hit = stored.join(windows, "website_session_id").where(
-            (F.col("visit_end") >= F.col("_lo")) & (F.col("visit_start") <= F.col("_hi")))
-        span = (windows.unionByName(hit.select(
-                    "website_session_id", F.col("visit_start").alias("_lo"),
-                    F.col("visit_end").alias("_hi")))
-                .groupBy("website_session_id")
-                .agg(F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi"))).checkpoint()
-        months = span.select(F.explode(F.sequence(
-            F.trunc(F.col("_lo").cast("date"), "month"),
-            F.trunc(F.col("_hi").cast("date"), "month"),
-            F.expr("INTERVAL 1 MONTH"))).alias("_month")).distinct()
-        rows = (spark.read.parquet(paths.landed).join(months, "_month", "left_semi")
-                .join(span, "website_session_id")
+        hit = latest(spark, paths.result, VISITS, VISIT, before=batch_id).join(windows, "website_session_id").where(
+            (F.col("visit_end") >= F.col("_lo")) & (F.col("visit_start") <= F.col("_hi"))).drop("_lo", "_hi").checkpoint()
+        span = windows.unionByName(hit.select("website_session_id", F.col("visit_start").alias("_lo"), F.col("visit_end").alias("_hi")))
+        span = span.groupBy("website_session_id").agg(F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi"))
+        days = span.withColumn("_day", F.explode(F.sequence(F.col("_lo").cast("date"), F.col("_hi").cast("date")))).checkpoint()
+        months = [r[0] for r in days.select(_month("_day")).distinct().collect()]
+        rows = (_landed(spark, paths, b.schema, months).withColumn("_day", F.col("created_at").cast("date"))
+                .join(days, ["website_session_id", "_day"])
                 .where(F.col("created_at").between(F.col("_lo"), F.col("_hi")))
-                .select(*batch.columns))
-        rebuilt = web.visits(rows, gap_minutes).withColumn(
-            "_month", F.trunc(F.col("visit_start").cast("date"), "month"))
-        replaced = hit.select("website_session_id", "visit_start").withColumn("_gone", F.lit(True))
-        parts = rebuilt.select("_month").unionByName(hit.select("_month")).distinct()
-        kept = read_partitions(spark, paths.result, "_month", parts)
-        if kept is not None:
-            kept = (kept.join(replaced, ["website_session_id", "visit_start"], "left")
-                    .where(F.col("_gone").isNull()).drop("_gone"))
-            rebuilt = kept.select(*rebuilt.columns).unionByName(rebuilt)
-        replace_partitions(rebuilt, paths.result, "_month")
+                .select(*batch.columns).dropDuplicates(["website_pageview_id"]))
+        write_keys(web.visits(rows, gap_minutes), hit, VISIT, paths.result, batch_id)
     return handle
 
 
-VISIT_SCHEMA = ("website_session_id bigint, visit_start timestamp_ntz, visit_end timestamp_ntz, "
-                "pageviews bigint, _month date")
+def current_visits(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    return latest(spark, paths.result, VISITS, VISIT)
 
 
 def visit_sessions(spark: SparkSession, source: str, schema: T.StructType, paths: StreamPaths,
@@ -307,9 +281,7 @@ def visit_sessions(spark: SparkSession, source: str, schema: T.StructType, paths
     """Visits per tracked session, maintained incrementally from the pageview stream.
 
     Visit boundaries are found with the bucketed, time-ordered neighbour
-    search of hamper.operators.web.visits, so even the never-ending monitor
-    session is spread over many tasks, and a batch rebuilds only the visits
-    near its own pageviews.
+    search of hamper.operators.web.visits.
     """
     run_stream(spark, source, schema, paths, visits_batch(paths, gap_minutes), files_per_batch)
-    return _read_result(spark, paths.result, VISIT_SCHEMA).drop("_month")
+    return current_visits(spark, paths)

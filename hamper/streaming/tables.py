@@ -1,60 +1,60 @@
-"""Partition-at-a-time upserts for micro-batches.
-
-A micro-batch only touches some partitions of a stored table (some days,
-some key buckets). `replace_partitions` rewrites just those partitions with
-Spark's dynamic partition overwrite, after checkpointing the new contents
-so the write never reads the files it replaces. Rewriting a partition from
-its old rows and the batch is deterministic, so replaying a batch after a
-failure gives the same table.
+"""Tables kept as logs of batches.
+
+Each batch writes one folder of its own, `<path>/_batch=<id>`, and changes no
+other. So its cost goes with its own rows, a failed write cannot harm earlier
+ones, and a replayed batch replaces just what it wrote before. Where a later
+batch gives a key new rows, readers leave out the older ones (`latest`).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from hamper.session import work_dir
+from hamper.sources import storage
 
-BUCKETS = 64
+BATCH = "_batch"
+THERE = "_there"
 
 
-def bucket_of(*cols: str, buckets: int = BUCKETS) -> F.Column:
-    return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets)).cast("int")
+def columns(**types: str) -> T.StructType:
+    """A schema from names and types."""
+    schema = T.StructType()
+    for name, kind in types.items():
+        schema = schema.add(name, kind)
+    return schema
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """True once a partition of the table has been committed.
+def write_batch(df: DataFrame, path: str, batch: int | str, part: str | None = None) -> None:
+    """Write the rows of one batch, in folders by `part` if given."""
+    rows = df.hint("rebalance", part) if part else df
+    writer = rows.write.mode("overwrite")
+    (writer.partitionBy(part) if part else writer).parquet(f"{path}/{BATCH}={batch}")
 
-    Staging folders of an unfinished write start with '.' or '_' and are
-    ignored, as Spark's readers ignore them (partition folders such as
-    '_day=...' hold '=' and count).
-    """
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return False
-    names = [s.getPath().getName() for s in fs.listStatus(p)]
-    return any(not n.startswith(".") and (not n.startswith("_") or "=" in n) for n in names)
 
+def read_log(spark: SparkSession, path: str, schema: T.StructType, batch: str = "integer") -> DataFrame:
+    """Rows of all batches, with the batch that wrote each; none before the first one."""
+    full = T.StructType([*schema.fields, *columns(**{BATCH: batch}).fields])
+    if not any(n.startswith(f"{BATCH}=") for n in storage.names(spark, path)):
+        return spark.createDataFrame([], full)
+    return spark.read.schema(full).parquet(path).select(*full.names)
 
-def read_partitions(spark: SparkSession, path: str, part: str, touched: DataFrame) -> DataFrame | None:
-    """Rows of the stored table in the touched partitions, or None if no table yet."""
-    if not table_exists(spark, path):
-        return None
-    return spark.read.parquet(path).join(touched, part, "left_semi")
 
+def write_keys(rows: DataFrame, touched: DataFrame | None, keys: list[str], path: str, batch: int | str) -> None:
+    """Write rows that replace all earlier ones with their keys; touched keys without rows are gone."""
+    marked = rows.withColumn(THERE, F.lit(True))
+    write_batch(marked if touched is None else touched.select(*keys).distinct().join(marked, keys, "full"), path, batch)
 
-def replace_partitions(df: DataFrame, path: str, part: str) -> DataFrame:
-    """Write `df` over the partitions it holds; other partitions stay untouched.
 
-    Returns the written (checkpointed) rows.
-    """
-    work_dir(df.sparkSession)
-    fixed = df.checkpoint()
-    # Rebalancing by the partition column lets adaptive execution write about
-    # one file per partition, while still splitting a partition too large
-    # for one task.
-    (fixed.hint("rebalance", part).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(path))
-    return fixed
+def latest(spark: SparkSession, path: str, schema: T.StructType, keys: list[str], before: int | None = None,
+           batch: str = "integer") -> DataFrame:
+    """For each key the rows of the last batch that touched it, of those before a given one."""
+    log = read_log(spark, path, T.StructType([*schema.fields, T.StructField(THERE, T.BooleanType())]), batch)
+    if before is not None:
+        log = log.where(F.col(BATCH) < before)
+    last = log.groupBy(*[F.col(k).alias(f"_key_{k}") for k in keys]).agg(F.max(BATCH).alias("_last"))
+    same = F.col(BATCH) == F.col("_last")
+    for k in keys:
+        same &= F.col(k).eqNullSafe(F.col(f"_key_{k}"))
+    return log.join(last, same, "left_semi").where(THERE).select(*schema.names)

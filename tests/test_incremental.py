@@ -3,7 +3,9 @@ from pyspark.sql import functions as F
 
 from hamper.operators import incremental
 from hamper.plans import incremental as jobs
+from hamper.plans.shop import Shop
 from hamper.plans.star import FACT_SQL
+from hamper.sources.warehouse import Warehouse
 from tests.oracle import assert_same_rows, duck
 
 CASES = {
@@ -26,20 +28,32 @@ def test_upsert_replaces_and_quarantines(spark, tmp_path):
     first = spark.createDataFrame([(1, 10.0), (2, 20.0), (2, 20.0)], schema)
     second = spark.createDataFrame([(1, 11.0), (2, 21.0), (2, 22.0), (3, 30.0)], schema)
     target, quarantine = str(tmp_path / "t"), str(tmp_path / "q")
-    incremental.apply_increment(spark, first, "order_item_id", target, quarantine, "A")
+    incremental.apply_increment(first, "order_item_id", target, quarantine, "A")
     for _ in range(2):
-        incremental.apply_increment(spark, second, "order_item_id", target, quarantine, "B")
-    rows = sorted(tuple(r) for r in incremental.read_table(spark, target, first.columns).collect())
+        incremental.apply_increment(second, "order_item_id", target, quarantine, "B")
+    rows = sorted(tuple(r) for r in incremental.merged_rows(spark, target, first.schema, "order_item_id").collect())
     assert rows == [(1, 11.0), (2, 20.0), (3, 30.0)]
-    q = spark.read.parquet(quarantine).where(F.col("_increment") == "B").collect()
+    q = spark.read.parquet(quarantine).where(F.col("_batch") == "B").collect()
     assert sorted(r.price_usd for r in q) == [21.0, 22.0]
 
 
 def test_clean_lines_written_once(spark, sf001):
     jobs.quarantine_bad_lines(spark, sf001)
-    base = jobs._folder(spark, "line_quarantine", sf001)
-    clean = spark.read.parquet(f"{base}/clean")
-    bad_ids = {r.order_item_id for r in spark.read.parquet(f"{base}/quarantine").collect()}
+    wh = Warehouse(spark)
+    clean = wh.read(jobs.LINES_NS, "clean_lines")
+    bad_ids = {r.order_item_id for r in wh.read(jobs.LINES_NS, "quarantined_lines").collect()}
     ids = [r.order_item_id for r in clean.collect()]
     assert len(ids) == len(set(ids)) and not bad_ids & set(ids)
     assert clean.where(F.col("order_id").isNull()).count() == 0
+
+
+def test_refresh_takes_in_rows_that_landed_later(spark, sf001, tmp_path):
+    shop = Shop(spark, sf001)
+    lines, refunds, orders = (shop.raw(t) for t in ("order_items", "order_item_refunds", "shop_orders"))
+    state = incremental.FactState(spark, str(tmp_path / "fact"))
+    assert incremental.refresh_fact(state, lines.where("order_item_id % 3 > 0"), refunds, orders)
+    more = lines.unionByName(lines.where("order_item_id % 50 = 7"))  # new rows, and repeats of old ones
+    assert incremental.refresh_fact(state, more, refunds, orders)
+    assert not incremental.refresh_fact(state, more, refunds, orders)
+    full = incremental.fact_rows(more, refunds, orders)
+    assert state.fact().exceptAll(full).isEmpty() and full.exceptAll(state.fact()).isEmpty()

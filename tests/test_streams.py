@@ -1,6 +1,8 @@
 """Streams fed with table files in pieces, stopped and restarted."""
 
+import datetime
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -94,22 +96,41 @@ def test_replayed_batch_changes_nothing(spark, odd_dir, tmp_path, table, name):
     paths = jobs.StreamPaths(str(tmp_path / "state"))
     batch = spark.read.parquet(f"{odd_dir}/{table}.parquet")
     lines = spark.read.parquet(f"{odd_dir}/order_items.parquet")
-    handlers = {
-        "stream_ingest_order_lines": lambda: jobs.ingest_lines_batch(paths),
-        "stream_orders_upsert": lambda: jobs.upsert_batch(paths, "order_id"),
-        "stream_hourly_pageviews": lambda: jobs.hourly_pageviews_batch(paths),
-        "stream_daily_revenue": lambda: jobs.daily_revenue_batch(paths),
-        "stream_refund_alerts": lambda: jobs.refund_alerts_batch(paths, jobs.line_prices(lines)),
-        "stream_visit_sessions": lambda: jobs.visits_batch(paths, 30),
-    }
-    handle = handlers[name]()
-    handle(batch, 0)
-    handle(batch, 0)
-    out = spark.read.parquet(paths.result)
-    if name == "stream_refund_alerts":
-        out = out.where(F.col("order_item_id").isNotNull())
-    cols = [c for c in out.columns if not c.startswith("_")]
-    sql = CASES[name]
-    expected_cols = [d[0] for d in duck(odd_dir).execute(f"SELECT * FROM ({sql}) LIMIT 0").description]
-    assert_same_rows(out.select(*expected_cols), duck(odd_dir), sql)
-    assert set(expected_cols) <= set(cols)
+    schema = batch.schema
+    handle, result = {
+        "stream_ingest_order_lines": (jobs.ingest_lines_batch(paths), lambda: jobs.ingested_lines(spark, paths, schema)),
+        "stream_orders_upsert": (jobs.upsert_batch(paths, "order_id"), lambda: jobs.upserted_rows(spark, paths, schema, "order_id")),
+        "stream_hourly_pageviews": (jobs.hourly_pageviews_batch(paths), lambda: jobs.hourly_counts(spark, paths)),
+        "stream_daily_revenue": (jobs.daily_revenue_batch(paths), lambda: jobs.revenue_by_day(spark, paths)),
+        "stream_refund_alerts": (jobs.refund_alerts_batch(paths, jobs.line_prices(lines)), lambda: jobs.current_alerts(spark, paths)),
+        "stream_visit_sessions": (jobs.visits_batch(paths, 30), lambda: jobs.current_visits(spark, paths)),
+    }[name]
+    for batch_id in (0, 0, 1):
+        handle(batch, batch_id)
+    assert_same_rows(result(), duck(odd_dir), CASES[name])
+
+
+def test_late_hit_moves_a_visit_to_the_month_before(spark, tmp_path):
+    # Made-up hits: one just after midnight on 1 March, then a late one from the evening before.
+    paths = jobs.StreamPaths(str(tmp_path / "state"))
+    for batch_id, row in enumerate([(1, "2024-03-01 00:05:00"), (2, "2024-02-29 23:50:00")]):
+        hit = spark.createDataFrame([row], "website_pageview_id long, at string").select(
+            "website_pageview_id", F.col("at").cast("timestamp_ntz").alias("created_at"),
+            F.lit(5).cast("long").alias("website_session_id"), F.lit("/home").alias("pageview_url"))
+        jobs.visits_batch(paths, 30)(hit, batch_id)
+    (visit,) = jobs.current_visits(spark, paths).collect()
+    assert (str(visit.visit_start), str(visit.visit_end), visit.pageviews) == ("2024-02-29 23:50:00", "2024-03-01 00:05:00", 2)
+
+
+def test_batches_write_and_read_only_what_they_touch(spark, tmp_path):
+    # Made-up lines, one for each of ten months.
+    paths = jobs.StreamPaths(str(tmp_path / "state"))
+    for i in range(10):
+        line = spark.range(1).select(F.lit(i).alias("order_id"), F.lit(2.5).alias("price_usd"),
+                                     F.lit(f"2024-{i + 1:02d}-05").cast("timestamp_ntz").alias("created_at"))
+        jobs.daily_revenue_batch(paths)(line, i)
+        assert len(list((tmp_path / "state/landed" / f"_batch={i}").rglob("*.parquet"))) == 1
+    assert jobs.revenue_by_day(spark, paths).count() == 10
+    schema = line.withColumn("_month", F.lit(None).cast("date")).schema
+    plan = jobs._landed(spark, paths, schema, [datetime.date(2024, 3, 1)])._jdf.queryExecution().toString()
+    assert re.search(r"PartitionFilters: \[.*_month.*2024-03-01", plan) or "19783" in plan.split("PartitionFilters")[1]
