@@ -30,7 +30,7 @@ def test_replication_copies_exactly_and_reruns_cleanly(spark, wh, sf001):
         assert src.count() == n
         _same_table(wh.read("rep_a", t), src)
     up = dict(replicate(wh, "rep_a", "up_a", upper=True))
-    assert set(up) == {t.upper() for t in first}
+    assert set(up) == set(wh.tables("up_a")) == {t.upper() for t in first}
     users = wh.read("up_a", "SHOP_USERS")
     assert "SHIPPING_STREET_DDRESS" in users.columns
     assert [f.dataType for f in users.schema] == [f.dataType for f in wh.read("rep_a", "shop_users").schema]
