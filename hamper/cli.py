@@ -3,6 +3,7 @@
     python -m hamper list
     python -m hamper run monthly_sales_summary /data/shop --out /data/out/summary
     python -m hamper run quality_report /data/shop --show 60
+    python -m hamper run top_products /data/shop --set as_of=2025-12-01 --set k=10
 
 Without --out the first rows are printed; with it the result is written as
 Parquet (overwriting that folder).
@@ -38,6 +39,18 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     return dict(sorted(found.items()))
 
 
+def parameters(job: Callable, given: list[str]) -> dict[str, object]:
+    """Arguments for a job from name=value texts, each of its default's type."""
+    known = {n: p.default for n, p in list(inspect.signature(job).parameters.items())[2:]}
+    out = {}
+    for text in given:
+        name, equals, value = text.partition("=")
+        if not equals or name not in known:
+            raise ValueError(f"{text!r} sets none of this job's parameters: {', '.join(known) or 'it has none'}")
+        out[name] = type(known[name])(value) if isinstance(known[name], (int, float)) else value
+    return out
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="hamper", description=__doc__.split("\n")[0])
     sub = parser.add_subparsers(dest="command", required=True)
@@ -48,6 +61,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--out", help="write the result as Parquet to this folder")
     run.add_argument("--show", type=int, default=20, help="rows to print without --out")
     run.add_argument("--master", default=None, help="Spark master, for example local[8]")
+    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="set a parameter of the job")
     args = parser.parse_args(argv)
     available = jobs()
     if args.command == "list":
@@ -57,8 +71,12 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in available:
         parser.error(f"unknown job {args.job!r}; see 'hamper list'")
+    try:
+        chosen = parameters(available[args.job], args.set)
+    except ValueError as e:
+        parser.error(str(e))
     spark = SparkSession.getActiveSession() or build_session(args.master or "local[*]")
-    df = available[args.job](spark, args.root)
+    df = available[args.job](spark, args.root, **chosen)
     if args.out:
         df.write.mode("overwrite").parquet(args.out)
     else:

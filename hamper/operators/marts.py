@@ -140,6 +140,10 @@ def star_join(fact: DataFrame, products: DataFrame, calendar: DataFrame) -> Data
     return star_rows(fact, products, calendar).select(*STAR_COLUMNS)
 
 
+#: What the summary's error says when a group would divide by zero.
+GROUP_WITHOUT_ORDERS = "monthly summary group without any order_id"
+
+
 def monthly_sales_summary(lines: DataFrame, products: DataFrame,
                           loaded_at: dt.datetime | str, guarded: bool = True) -> DataFrame:
     """Revenue, distinct orders, average order value and units per month and
@@ -160,7 +164,7 @@ def monthly_sales_summary(lines: DataFrame, products: DataFrame,
     # A filter, unlike a projection, is never pruned away by a consumer that
     # does not read avg_order_value, so the guard holds for every reader.
     guard = F.when(F.col("order_count") > 0, F.lit(True)).otherwise(
-        F.raise_error(F.lit("monthly summary group without any order_id")))
+        F.raise_error(F.lit(GROUP_WITHOUT_ORDERS)))
     if guarded:
         g = g.where(guard)
     return g.select(

@@ -323,10 +323,10 @@ def build_star_schema(spark: SparkSession, root: str) -> DataFrame:
     for t in TABLES:
         try:
             written[t] = wh.write_version(shop.relation(t), ANALYTICS_NS, t)
-        except (PySparkException, Py4JJavaError):
-            # A build that fails at run time (the summary's zero-order guard,
-            # for instance) leaves that mart unbuilt and unpublished.
-            continue
+        except (PySparkException, Py4JJavaError) as e:
+            # Only the summary's own guard leaves a mart unbuilt; any other fault fails the job.
+            if marts.GROUP_WITHOUT_ORDERS not in str(e):
+                raise
     rel = check_jobs.model_relations(shop)
     for t, w in written.items():
         rel[t] = wh.read_version(w)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hamper.operators import analyses, marts
-from hamper.plans.shop import AS_OF, Shop
+from hamper.plans.shop import AS_OF, SUMMARY_LOADED_AT, Shop
 
 
 def stg_orders(spark: SparkSession, root: str) -> DataFrame:
@@ -68,9 +68,9 @@ def fct_order_items(spark: SparkSession, root: str) -> DataFrame:
     return Shop(spark, root).fact
 
 
-def monthly_sales_summary(spark: SparkSession, root: str) -> DataFrame:
+def monthly_sales_summary(spark: SparkSession, root: str, loaded_at: str = SUMMARY_LOADED_AT) -> DataFrame:
     """Revenue, orders, average order value and units per month and product name."""
-    return Shop(spark, root).summary
+    return Shop(spark, root, loaded_at).summary
 
 
 def star_join(spark: SparkSession, root: str) -> DataFrame:
@@ -110,10 +110,10 @@ def weekday_sales_profile(spark: SparkSession, root: str) -> DataFrame:
     return analyses.weekday_sales_profile(shop.fact, shop.dim_date)
 
 
-def top_products(spark: SparkSession, root: str) -> DataFrame:
-    """Top five product names by net revenue over the trailing 90 days."""
+def top_products(spark: SparkSession, root: str, as_of: str = AS_OF, days: int = 90, k: int = 5) -> DataFrame:
+    """Top product names by net revenue over the trailing days, by default five over 90."""
     shop = Shop(spark, root)
-    return analyses.top_products(shop.fact, shop.dim_product, AS_OF)
+    return analyses.top_products(shop.fact, shop.dim_product, as_of, days, k)
 
 
 def refund_coverage(spark: SparkSession, root: str) -> DataFrame:
@@ -126,14 +126,14 @@ def measure_totals(spark: SparkSession, root: str) -> DataFrame:
     return analyses.measure_totals(Shop(spark, root).fact)
 
 
-def product_performance(spark: SparkSession, root: str) -> DataFrame:
-    """Revenue, orders, units and customers per product and month."""
-    return analyses.product_performance(Shop(spark, root).star_rows, "month")
+def product_performance(spark: SparkSession, root: str, grain: str = "month") -> DataFrame:
+    """Revenue, orders, units and customers per product and period, by default month."""
+    return analyses.product_performance(Shop(spark, root).star_rows, grain)
 
 
-def product_pairs(spark: SparkSession, root: str) -> DataFrame:
+def product_pairs(spark: SparkSession, root: str, min_orders: int = 1) -> DataFrame:
     """Orders holding each pair of distinct products."""
-    return analyses.product_pairs(Shop(spark, root).fact)
+    return analyses.product_pairs(Shop(spark, root).fact, min_orders)
 
 
 def cross_sell(spark: SparkSession, root: str) -> DataFrame:

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from hamper.operators import marts
@@ -163,3 +164,15 @@ def test_reload_and_summarize_on_clean_sources(spark, sf001, tmp_path):
     assert rows and len({(r[0], r[1]) for r in rows}) == len(rows)
     again = loads.reload_and_summarize(spark, root)
     assert sorted(tuple(r)[:-1] for r in again.collect()) == rows
+
+
+def test_build_star_schema_leaves_out_only_a_refused_summary(spark, odd_dir, monkeypatch):
+    rows = {r.relation_name: r for r in loads.build_star_schema(spark, odd_dir).collect()}
+    assert not rows["monthly_sales_summary"].published
+
+    def full_disk(*args):
+        raise PySparkException("No space left on device")
+
+    monkeypatch.setattr(loads.Warehouse, "write_version", full_disk)
+    with pytest.raises(PySparkException, match="No space left"):
+        loads.build_star_schema(spark, odd_dir)

@@ -1,10 +1,13 @@
+from datetime import date
 from itertools import combinations
 import math
 
 import numpy as np
 import pytest
 
+from hamper.operators import models as operators
 from hamper.plans import models, web
+from hamper.plans.shop import Shop
 from tests.oracle import duck
 
 
@@ -78,7 +81,6 @@ def test_page_rank_is_the_fixed_point(spark, sf001):
 def test_refund_model_beats_chance_on_held_out_lines(spark, data_dir):
     root = f"{data_dir}/sf0.1"
     from pyspark.sql import functions as F
-    from hamper.plans.shop import Shop
     scores = models.refund_propensity_model(spark, root)
     labels = Shop(spark, root).fact.groupBy("order_item_id").agg(
         F.max(F.col("has_refund").cast("int")).alias("y"))
@@ -91,12 +93,15 @@ def test_refund_model_beats_chance_on_held_out_lines(spark, data_dir):
     assert auc >= 0.60
 
 
-def test_segments_cover_each_customer_once(spark, sf001):
+def test_segments_cover_each_customer_once_and_differ_in_mix(spark, sf001):
     rows = models.customer_segments(spark, sf001).collect()
     users = duck(sf001).execute("SELECT COUNT(DISTINCT user_id) FROM shop_orders "
                                 "WHERE user_id IS NOT NULL").fetchall()[0][0]
     assert len(rows) == users == len({r.user_id for r in rows})
     assert {r.segment for r in rows} <= set(range(4))
+    assert all(0 <= x <= 1 + 1e-9 for r in rows for x in (r.dear_share, r.addon_share))
+    dear = [np.mean([r.dear_share for r in rows if r.segment == s]) for s in {r.segment for r in rows}]
+    assert max(dear) - min(dear) > 0.3
 
 
 def test_forecast_three_months_per_product(spark, sf001):
@@ -108,11 +113,43 @@ def test_forecast_three_months_per_product(spark, sf001):
     assert all(len(v) == 3 for v in per.values())
 
 
-def test_recommendations_skip_owned_products(spark, sf001):
-    owned = set(duck(sf001).execute(
+def test_forecast_counts_months_without_sales(spark):
+    months = [date(2025, m, 1) for m in (1, 4)]
+    history = spark.createDataFrame([(1, "box", months[0], 6), (1, "box", months[1], 6), (2, "tin", months[1], 5), (3, "old", months[0], 9)],
+                                    "product_id int, product_name string, month date, units bigint")
+    got = {(r.product_id, r.forecast_month): r for r in operators.demand_forecast(history, 2, half_life=3.0).collect()}
+    assert set(got) == {(p, date(2025, m, 1)) for p in (1, 2, 3) for m in (5, 6)}
+    for product, units in ((1, [6, 0, 0, 6]), (3, [9, 0, 0, 0])):
+        x = np.arange(-3, 1)
+        slope, level = np.polyfit(x, units, 1, w=np.sqrt(2.0 ** (x / 3)))
+        assert got[product, date(2025, 6, 1)].forecast_units == pytest.approx(max(0, level + 2 * slope))
+    assert got[2, date(2025, 5, 1)].forecast_units == pytest.approx(5)
+
+
+def test_forecast_beats_the_last_month_on_held_out_months(spark, data_dir):
+    shop = Shop(spark, f"{data_dir}/sf0.1")
+    units = operators.monthly_units(shop.stg_order_items, shop.stg_products).toPandas()
+    table = units.pivot_table(index="product_id", columns="month", values="units", fill_value=0)
+    months, ours, last = sorted(table.columns), 0.0, 0.0
+    for cut in (len(months) - 9, len(months) - 6, len(months) - 3):
+        known = spark.createDataFrame(units[units.month < months[cut]])
+        for r in operators.demand_forecast(known).collect():
+            truth = table.loc[r.product_id, r.forecast_month]
+            ours += abs(r.forecast_units - truth)
+            last += abs(table.loc[r.product_id, months[cut - 1]] - truth)
+    assert ours < 0.9 * last
+
+
+def test_every_buyer_gets_products_that_they_lack(spark, sf001):
+    con = duck(sf001)
+    owned = set(con.execute(
         "SELECT DISTINCT o.user_id, l.product_id FROM order_items l JOIN shop_orders o "
-        "USING (order_id) WHERE o.user_id IS NOT NULL").fetchall())
-    rows = models.product_recommendations(spark, sf001).collect()
-    assert rows
-    assert all((r.user_id, r.product_id) not in owned for r in rows)
-    assert all(1 <= r.rank <= 5 for r in rows)
+        "USING (order_id) WHERE o.user_id IS NOT NULL AND l.product_id IS NOT NULL").fetchall())
+    catalog = {p for (p,) in con.execute("SELECT DISTINCT product_id FROM products").fetchall()}
+    got = {}
+    for r in models.product_recommendations(spark, sf001).collect():
+        assert (r.user_id, r.product_id) not in owned and r.product_id in catalog
+        got.setdefault(r.user_id, []).append(r.rank)
+    for user in {u for u, _ in owned}:
+        lacks = len(catalog - {p for u, p in owned if u == user})
+        assert sorted(got.get(user, [])) == list(range(1, min(5, lacks) + 1))
