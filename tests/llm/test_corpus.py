@@ -207,6 +207,19 @@ def test_shared_passages_are_found(docs):
         assert len(a.keys() & b.keys()) / len(a.keys() | b.keys()) == pytest.approx(r.overlap) and r.overlap >= 0.8
 
 
+@pytest.mark.parametrize("n", [50, 60, 80, 90])
+def test_passages_with_a_changed_word_are_verified(n):
+    rng = random.Random(n)
+    shared = prose(rng, n).split()
+    for changed in range(n):
+        edited = shared[:changed] + ["changed"] + shared[changed + 1:]
+        texts = pa.array([f"{prose(rng, 20)} {' '.join(x)} {prose(rng, 20)}" for x in (shared, edited)])
+        whole = pa.array([[{"first": 0, "last": n + 40}]] * 2)
+        a, b = passages.cut_shingles(texts, whole).flatten()
+        (found,) = passages.verify(pa.array([a.as_py()]), pa.array([b.as_py()])).to_pylist()
+        assert found and found["last"] - found["first"] >= 45 and found["overlap"] >= 0.8
+
+
 def test_toxicity_learns_misspelt_insults():
     """The insults are invented syllables."""
     rng = random.Random(3)
