@@ -216,8 +216,16 @@ def test_passages_with_a_changed_word_are_verified(n):
         texts = pa.array([f"{prose(rng, 20)} {' '.join(x)} {prose(rng, 20)}" for x in (shared, edited)])
         whole = pa.array([[{"first": 0, "last": n + 40}]] * 2)
         a, b = passages.cut_shingles(texts, whole).flatten()
-        (found,) = passages.verify(pa.array([a.as_py()]), pa.array([b.as_py()])).to_pylist()
-        assert found and found["last"] - found["first"] >= 45 and found["overlap"] >= 0.8
+        ((found,),) = passages.verify(pa.array([a.as_py()]), pa.array([b.as_py()])).to_pylist()
+        assert found["last"] - found["first"] >= 45 and found["overlap"] >= 0.8
+
+
+def test_every_passage_of_a_text_is_found(spark):
+    rng = random.Random(8)
+    one, two = prose(rng, 60), prose(rng, 60)
+    texts = [f"{one} {prose(rng, 20)} {two}", f"{one} {prose(rng, 20)} {two}", f"{one} {prose(rng, 100)} {one}"]
+    found = passages.shared_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.first_word, r.last_word) for r in found) == [(1, 0, 59), (1, 80, 139), (2, 0, 59), (2, 160, 219)]
 
 
 def test_toxicity_learns_misspelt_insults():
