@@ -228,6 +228,20 @@ def test_every_passage_of_a_text_is_found(spark):
     assert sorted((r.doc_id, r.first_word, r.last_word) for r in found) == [(1, 0, 59), (1, 80, 139), (2, 0, 59), (2, 160, 219)]
 
 
+def test_passages_around_a_frequent_phrase_are_found(spark):
+    """Most texts share only the phrase with the first ones that have it."""
+    rng = random.Random(9)
+    phrase, texts = prose(rng, 20), []
+    for _ in range(30):
+        texts.append(f"{prose(rng, 60)} {phrase} {prose(rng, 60)}")
+    for changed in range(60):
+        shared = f"{prose(rng, 20)} {phrase} {prose(rng, 20)}".split()
+        for passage in (shared, shared[:changed] + ["changed"] + shared[changed + 1:]):
+            texts.append(f"{prose(rng, 30)} {' '.join(passage)} {prose(rng, 30)}")
+    found = passages.shared_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.other_id) for r in found} == {(i + 1, i) for i in range(30, 150, 2)}
+
+
 def test_toxicity_learns_misspelt_insults():
     """The insults are invented syllables."""
     rng = random.Random(3)
