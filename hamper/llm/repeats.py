@@ -56,9 +56,9 @@ ASK, AGAIN, LOOK = 0, 1, 2
 def text_strips(texts: pa.Array, ids: pa.Array) -> pa.Array:
     """Strips of each text, with what the other texts at hand tell about them.
 
-    A strip that equals an earlier one repeats. Of the rest two for each
-    anchor have to be compared with other texts; if there are more, then these
-    may repeat in part whatever comes out. So an anchor that very many texts
+    A strip that equals an earlier one repeats. Of the rest two different ones
+    for each anchor have to be compared with other texts; if there are more,
+    then these may repeat in part whatever comes out. So an anchor that very many texts
     have stays a small group in every later step.
     """
     parts, ids = [], ids.to_numpy(zero_copy_only=False)
@@ -73,8 +73,10 @@ def text_strips(texts: pa.Array, ids: pa.Array) -> pa.Array:
     state = np.full(len(key), ASK, np.int8)
     state[order[(doc > least) | (~head & (row == np.roll(row, 1)))]] = AGAIN
     left = np.flatnonzero(state == ASK)
-    left = left[np.lexsort((ids[text][left], anchor[left]))]
-    state[left[2:][anchor[left[2:]] == anchor[left[:-2]]]] = LOOK
+    left = left[np.lexsort((strip[left], anchor[left]))]
+    head, new = (np.append(True, x[left][1:] != x[left][:-1])[:len(left)] for x in (anchor, strip))
+    nth = np.cumsum(head | new)
+    state[left[nth - np.maximum.accumulate(np.where(head, nth, 0)) >= 2]] = LOOK
     ends = np.searchsorted(text, np.arange(len(texts) + 1))
     return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.StructArray.from_arrays(
         [pa.array(x) for x in (first.astype(np.int32), count.astype(np.int32), anchor.view(np.int64), strip.view(np.int64), state)],
@@ -194,7 +196,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     whole = found.where("again").select("doc_id", "text_hash", F.struct(
         F.col("first").alias("start"), (F.col("first") + F.col("count") + REPEAT_BYTES - 1).alias("end")).alias("span"))
 
-    ranges = found.where("not again").groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("first", "count")).alias("ranges"))
+    # A set, as repeated rows give the same ranges, and a range listed twice would repeat itself.
+    ranges = found.where("not again").groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("first", "count")).alias("ranges"))
     look = F.arrow_udf(examine, "array<struct<start: int, hash: bigint>>")
     windows = docs.join(ranges, ["doc_id", "text_hash"]).select("doc_id", "text_hash", F.inline(look("text", "doc_id", "ranges")))
     same = Window.partitionBy(F.coalesce("hash", F.xxhash64("doc_id", "start")))

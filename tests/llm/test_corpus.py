@@ -180,7 +180,7 @@ def test_suffixes_are_sorted():
     assert [texts[i] for i in order] == sorted(texts) and len(set(rank)) == len(set(texts))
 
 
-def test_repeats_are_removed(docs):
+def assert_repeats_are_removed(docs):
     seen, expected = {}, []
     everything = sorted(((-1 if r.doc_id is None else r.doc_id), r.text or "") for r in docs.collect())
     for i, text in everything:
@@ -197,6 +197,18 @@ def test_repeats_are_removed(docs):
     assert sorted(got) == sorted(expected)
 
 
+def test_repeats_are_removed(docs):
+    assert_repeats_are_removed(docs)
+
+
+@pytest.mark.parametrize("first, copies", [(1, 2), (1, 3), (None, 2)])
+def test_repeats_of_a_repeated_first_row_are_removed(spark, first, copies):
+    rng = random.Random(6)
+    shared = prose(rng, 60)
+    texts = [(first, f"{prose(rng, 9)} {shared} {prose(rng, 9)}")] * copies + [(i, f"{prose(rng, 9)} {shared} {prose(rng, 9)}") for i in (2, 3)]
+    assert_repeats_are_removed(spark.createDataFrame(texts, "doc_id long, text string").coalesce(1))
+
+
 def test_shared_passages_are_found(docs):
     found = passages.shared_passages(docs).collect()
     assert {r.doc_id for r in found} == {151, 152, 153, 154, *range(101, 106), *range(120, 132)}
