@@ -5,7 +5,7 @@ in order of their ids, and the roots of the parts form another one, whose root
 stands for the whole dataset. Whoever keeps that root can check a single row
 with the hashes beside its way up, and finds any changed value.
 
-The tree is stored as pages: a row holds six levels above 64 nodes and names
+The tree is stored as pages: a row holds eight levels above 256 nodes and names
 the page and place above it. A recursive query then climbs from each leaf,
 page by page, to the root. It folds the row's hash as received and collects
 the hashes beside the way. Pages high up serve very many leaves; they are
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from hamper.llm.frames import attach, stored_table
 
-PAGE_LEVELS = 6
+PAGE_LEVELS = 8
 PAGE = 2**PAGE_LEVELS
 LEAVES_A_COPY = 1 << 16
 COLUMNS = ("doc_id", "source", "lang", "n_chars", "text")
@@ -62,6 +62,8 @@ def _placed(leaves: DataFrame) -> DataFrame:
     Leaves are dealt by ranges of (part, doc_id) and counted in each range,
     so that no task orders more than one range.
     """
+    # Finding the ranges takes a pass of its own, which should not hash the texts again.
+    leaves = stored_table(leaves)
     dealt = stored_table(leaves.repartitionByRange("part", "doc_id", "leaf").withColumn("range", F.spark_partition_id()))
     ranges = dealt.groupBy("part", "range").agg(F.count("*").alias("rows"))
     parts = stored_table(ranges.groupBy("part").agg(F.sum("rows").alias("size")).withColumn(
@@ -135,14 +137,14 @@ _BESIDE = f"coalesce(get(levels[j], {_NODE} ^ 1), X'')"
 _FOLD = _digest(f"if({_NODE} % 2 = 1, concat({_BESIDE}, x), concat(x, {_BESIDE}))")
 _CLIMB = f"""
 WITH RECURSIVE climb AS (
-    SELECT doc_id, leaf, at AS own, received AS folded, X'' AS siblings, leaf AS subroot, leaf AS root,
+    SELECT doc_id, leaf, at AS own, received AS folded, X'' AS siblings, CAST(NULL AS BINARY) AS subroot, CAST(NULL AS BINARY) AS root,
            tree, 0 AS level, at, 0L AS copy
     FROM {{leaves}}
   UNION ALL
     SELECT doc_id, leaf, own,
            aggregate({_steps("size(levels) - 1")}, folded, (x, j) -> {_FOLD}),
            aggregate({_steps("size(levels) - 1")}, siblings, (x, j) -> concat(x, {_BESIDE})),
-           if(c.tree = {TOP}, subroot, hash), hash, tree_above, level_above, at_above, own % copies_above
+           if(c.tree <> {TOP} AND tree_above = {TOP}, hash, subroot), if(tree_above IS NULL, hash, NULL), tree_above, level_above, at_above, own % copies_above
     FROM climb c JOIN {{pages}} p
       ON c.tree = p.tree AND c.level = p.level AND c.at div {PAGE} = p.page AND c.copy = p.copy
 )

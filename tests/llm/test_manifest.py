@@ -64,7 +64,7 @@ def rows():
     return out
 
 
-@pytest.mark.parametrize("some", [slice(None), slice(0, 1), slice(60, 63), slice(0, 65)])
+@pytest.mark.parametrize("some", [slice(None), slice(0, 1), slice(60, 63), slice(0, 257)])
 def test_proofs_equal_a_plain_tree(spark, monkeypatch, some):
     monkeypatch.setattr(manifest, "LEAVES_A_COPY", 100)
     docs = spark.createDataFrame([(*r, "clash", 1) for r in rows()[some]], SCHEMA).repartition(5)
