@@ -18,7 +18,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hamper.plans import checks, incremental, loads, models, star, streams, web
+from hamper.plans import checks, customers, incremental, loads, models, planning, star, streams, web
 from hamper.session import build_session
 
 
@@ -31,7 +31,7 @@ def _takes_spark_and_root(fn: Callable) -> bool:
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every job of the plans modules: functions taking (spark, root)."""
     found = {}
-    for module in (star, checks, web, models, loads, streams, incremental):
+    for module in (star, checks, web, models, planning, loads, customers, streams, incremental):
         for name, fn in vars(module).items():
             if (inspect.isfunction(fn) and fn.__module__ == module.__name__
                     and not name.startswith("_") and _takes_spark_and_root(fn)):

@@ -98,3 +98,19 @@ def duplicate_accounts_by_email(users: DataFrame) -> DataFrame:
         .agg(F.array_sort(F.collect_list("user_id")).alias("user_ids"),
              F.count(F.lit(1)).alias("n"))
     )
+
+
+def last_activity(accounts: DataFrame, sessions: DataFrame, orders: DataFrame) -> DataFrame:
+    """(user_id, last_active_at) of each account: its latest session or order, or else its creation."""
+    own = accounts.select("user_id", "created_at", F.lit(True).alias("_own"))
+    for table in (sessions, orders):
+        own = own.unionByName(table.where(F.col("user_id").isNotNull()).select("user_id", "created_at", F.lit(False).alias("_own")))
+    seen = own.groupBy("user_id").agg(F.max("created_at").alias("last_active_at"), F.max("_own").alias("_own"))
+    return seen.where("_own").drop("_own")
+
+
+def without_personal_data(accounts: DataFrame, erased: DataFrame) -> DataFrame:
+    """Accounts with every column but user_id and created_at emptied for those whose user_id is in `erased`."""
+    marked = accounts.join(erased.select("user_id", F.lit(True).alias("_gone")), "user_id", "left")
+    kept = {"user_id", "created_at"}
+    return marked.select(*[F.col(c) if c in kept else F.when(F.col("_gone").isNull(), F.col(c)).alias(c) for c in accounts.columns])

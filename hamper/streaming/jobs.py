@@ -50,13 +50,21 @@ class StreamPaths:
 def run_stream(spark: SparkSession, source: str, schema: T.StructType, paths: StreamPaths,
                handle: Callable[[DataFrame, int], None], files_per_batch: int | None = None) -> None:
     """Process everything available in `source` now, in micro-batches, then stop."""
+    follow(arriving(spark, source, schema, files_per_batch), paths, handle)
+
+
+def arriving(spark: SparkSession, source: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
+    """The rows of a folder's files as a stream."""
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    q = (reader.parquet(source).writeStream.foreachBatch(handle)
-         .option("checkpointLocation", paths.checkpoint)
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
+    return reader.parquet(source)
+
+
+def follow(stream: DataFrame, paths: StreamPaths, handle: Callable[[DataFrame, int], None]) -> None:
+    """Process what a stream holds now, in micro-batches, then stop."""
+    (stream.writeStream.foreachBatch(handle).option("checkpointLocation", paths.checkpoint)
+     .trigger(availableNow=True).start().awaitTermination())
 
 
 def _month(time: str) -> F.Column:

@@ -14,9 +14,13 @@ SHOP_TABLES = ["shop_orders", "order_items", "order_item_refunds", "products",
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
+    return duck_of(root, SHOP_TABLES)
+
+
+def duck_of(root: str, tables: list[str]) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in SHOP_TABLES:
+    for t in tables:
         path = os.path.join(root, f"{t}.parquet")
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     return con

@@ -3,13 +3,14 @@
 import datetime
 import os
 import re
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
 from hamper.plans import streams
-from hamper.streaming import jobs
-from tests.oracle import assert_same_rows, duck
+from hamper.streaming import carts, jobs
+from tests.oracle import assert_same_rows, duck, duck_of
 
 CASES = {
     "stream_ingest_order_lines": streams.STREAM_INGEST_ORDER_LINES_SQL,
@@ -18,6 +19,7 @@ CASES = {
     "stream_daily_revenue": streams.STREAM_DAILY_REVENUE_SQL,
     "stream_refund_alerts": streams.STREAM_REFUND_ALERTS_SQL,
     "stream_visit_sessions": streams.STREAM_VISIT_SESSIONS_SQL,
+    "stream_abandoned_carts": streams.STREAM_ABANDONED_CARTS_SQL,
 }
 
 
@@ -31,6 +33,26 @@ def test_final_result_matches_sql(spark, data_dir, folder, name):
     assert_same_rows(again, duck(root), CASES[name])
 
 
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_replaced_table_file_is_read(spark, odd_dir, tmp_path, name):
+    """A table file delivered anew under its old name counts as an arrival."""
+    tables = ["shop_orders", "order_items", "order_item_refunds", "website_pageviews", "website_sessions"]
+    for share in ("< 2", ">= 0"):
+        for t in tables:
+            full = spark.read.parquet(f"{odd_dir}/{t}.parquet")
+            part = str(tmp_path / f"part-{share[0]}-{t}")
+            key = "order_item_id" if t == "order_items" else full.columns[0]
+            full.where(f"coalesce({key}, 0) % 3 {share}").coalesce(1).write.parquet(part)
+            (file,) = [f for f in os.listdir(part) if f.endswith(".parquet")]
+            # The prices of a line are read as a table, so lines stay whole.
+            whole = name == "stream_refund_alerts" and t == "order_items"
+            source = f"{odd_dir}/{t}.parquet" if whole else os.path.join(part, file)
+            shutil.copyfile(source, tmp_path / f"{t}.parquet")
+        got = getattr(streams, name)(spark, str(tmp_path))
+        got.count()
+    assert_same_rows(got, duck_of(str(tmp_path), tables), CASES[name])
+
+
 def _split(spark, src, out_dir, parts, seed=5):
     """Cut a table into `parts` files in shuffled order, as late arrivals would come."""
     df = spark.read.parquet(src).withColumn("_part", (F.rand(seed) * parts).cast("int"))
@@ -110,6 +132,24 @@ def test_replayed_batch_changes_nothing(spark, odd_dir, tmp_path, table, name):
     assert_same_rows(result(), duck(odd_dir), CASES[name])
 
 
+def test_order_that_arrives_later_withdraws_a_cart(spark, tmp_path):
+    # Made-up session 5: product, cart, and an order that arrives two batches later.
+    paths = carts.StreamPaths(str(tmp_path / "state"))
+    row = "website_session_id long, at string, website_pageview_id long, path string"
+    sessions = spark.createDataFrame([(5, 50)], "website_session_id long, user_id long")
+    seen = []
+    for batch_id, rows in enumerate([
+            [(5, "2024-01-01 10:10:00", 3, "/cart"), (5, "2024-01-01 10:20:00", 4, "/p/late")],
+            [(5, "2024-01-01 10:00:00", 1, "/p/first"), (5, "2024-01-01 10:05:00", 2, "/p/second"), (6, "2024-01-01 10:00:00", 9, "/cart")],
+            [(5, "2024-01-01 10:02:00", 5, "/cart")],
+            [(5, "2024-01-02 00:00:00", None, None)]]):
+        batch = spark.createDataFrame(rows, row).withColumn("created_at", F.col("at").cast("timestamp_ntz")).drop("at")
+        for _ in range(2):  # replayed, as after a failure
+            carts.carts_batch(paths)(batch, batch_id)
+        seen.append(sorted((r.website_session_id, r.user_id, r.product_path) for r in carts.abandoned_carts(spark, paths, sessions).collect()))
+    assert seen == [[(5, 50, None)], [(5, 50, "/p/second"), (6, None, None)], [(5, 50, "/p/first"), (6, None, None)], [(6, None, None)]]
+
+
 def test_late_hit_moves_a_visit_to_the_month_before(spark, tmp_path):
     # Made-up hits: one just after midnight on 1 March, then a late one from the evening before.
     paths = jobs.StreamPaths(str(tmp_path / "state"))
