@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from hamper.operators import marts, staging
 from hamper.session import work_dir
 from hamper.sources import storage
-from hamper.streaming.tables import BATCH, latest, read_log, write_batch, write_keys
+from hamper.streaming.tables import columns, latest, write_batch, write_keys
 
 # ---------------------------------------------------------------------------
 # Keyed upsert with conflict quarantine.
@@ -99,8 +99,12 @@ def clean_lines(lines: DataFrame, rejections: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Incremental refresh of the order-line fact.
 
+DAY = "_day"
+DIGESTS = columns(**{DAY: "date"}, rows="long", digest="decimal(38, 0)")
+
+
 class FactState:
-    """Stored history of the fact's inputs, the fact itself and records of the batches applied."""
+    """The fact, its inputs as they were last seen, digests of their days and records of the batches applied."""
 
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
@@ -113,14 +117,38 @@ class FactState:
         """Number of batches that are part of the fact; they are numbered from 0."""
         return len(storage.names(self.spark, self.path("applied")))
 
-    def history(self, name: str, schema: T.StructType, batches: int) -> DataFrame:
-        """Rows that the first batches brought."""
-        return read_log(self.spark, self.path(name), schema).where(F.col(BATCH) < batches).drop(BATCH)
+    def by_day(self, name: str, schema: T.StructType) -> DataFrame:
+        """Rows of the days of a stored table, as the last batch that changed each left them."""
+        return latest(self.spark, self.path(name), schema, [DAY], self.applied())
 
     def fact(self) -> DataFrame:
         return latest(self.spark, self.path("fact"), fact_schema(self.spark), ["order_item_id"], self.applied())
 
 
+def _on_days(rows: DataFrame, days: DataFrame) -> DataFrame:
+    return rows.join(days, rows[DAY].eqNullSafe(days[DAY]), "left_semi")
+
+
+def take_changes(state: FactState, name: str, table: DataFrame) -> DataFrame:
+    """Rows by which a landed table differs from what was last seen of it: those that came and those that left.
+
+    A row count and a sum of hashes for each day tell which days differ. Only
+    their rows are compared, and stored as part of the next batch.
+    """
+    batch = state.applied()
+    table = table.withColumn(DAY, F.col("created_at").cast("date"))
+    now = table.groupBy(DAY).agg(F.count(F.lit(1)).alias("rows"), F.sum(F.xxhash64(*table.columns).cast("decimal(38, 0)")).alias("digest"))
+    old = state.by_day(f"{name}_days", DIGESTS).toDF("_old", "rows_then", "digest_then")
+    both = now.join(old, now[DAY].eqNullSafe(old["_old"]), "full")
+    same = F.col("rows").eqNullSafe(F.col("rows_then")) & F.col("digest").eqNullSafe(F.col("digest_then"))
+    days = both.where(~same).select(F.coalesce(DAY, "_old").alias(DAY), "rows", "digest").checkpoint()
+    write_keys(days.where("rows IS NOT NULL"), days, [DAY], state.path(f"{name}_days"), batch)
+    came, left = _on_days(table, days), _on_days(state.by_day(name, table.schema), days)
+    changed = came.exceptAll(left).unionByName(left.exceptAll(came)).checkpoint()
+    write_keys(came, days, [DAY], state.path(name), batch)
+    return changed
+
+
 def fact_schema(spark: SparkSession) -> T.StructType:
     empty_lines = spark.createDataFrame([], "order_item_id bigint, created_at timestamp_ntz, "
                                         "order_id bigint, product_id bigint, is_primary_item "
@@ -143,37 +171,31 @@ def fact_rows(lines: DataFrame, refunds: DataFrame, orders: DataFrame) -> DataFr
 
 
 def refresh_fact(state: FactState, lines: DataFrame, refunds: DataFrame, orders: DataFrame) -> bool:
-    """Fold the landed rows that are not yet part of the stored fact into it; False if there are none.
-
-    1. The new rows, repeats included, are what the tables hold beyond the
-       stored history. They are added to it as the next batch.
-    2. Affected lines: ids of new lines and of new refunds, and every line
-       of an order that gained a row.
-    3. Their fact rows are recomputed from the full history of just those
-       lines, their refunds and their orders, and replace the older ones.
+    """Bring the stored fact up to date with the landed tables; False if they have not changed.
+
+    1. The changed rows of each table are found, those that are new as well
+       as those that are gone; a row with another price is both.
+    2. Affected lines: ids of changed lines and of changed refunds, and every
+       line of an order with a changed row.
+    3. Their fact rows are computed from the landed rows of just those lines,
+       and replace the older ones. Lines that are gone leave the fact.
     4. A record of the batch makes all of this count. A batch that failed
        before it has no effect and is written anew.
-
-    Rows that have left the landed tables stay in the fact.
     """
     spark, batch = state.spark, state.applied()
     work_dir(spark)
-    new, all_ = [], []
-    for name, df in (("lines", lines), ("refunds", refunds), ("orders", orders)):
-        write_batch(df.exceptAll(state.history(name, df.schema, batch)), state.path(name), batch)
-        new.append(read_log(spark, state.path(name), df.schema).where(F.col(BATCH) == batch))
-        all_.append(state.history(name, df.schema, batch + 1))
-    if all(df.isEmpty() for df in new):
+    changed = [take_changes(state, name, df) for name, df in (("lines", lines), ("refunds", refunds), ("orders", orders))]
+    if all(df.isEmpty() for df in changed):
         return False
-    changed_orders = new[2].select("order_id").where(F.col("order_id").isNotNull()).distinct()
+    changed_orders = changed[2].select("order_id").where(F.col("order_id").isNotNull()).distinct()
     affected = reduce(DataFrame.unionByName, [
-        new[0].select("order_item_id"),
-        new[1].select("order_item_id"),
-        all_[0].join(changed_orders, "order_id", "left_semi").select("order_item_id"),
+        changed[0].select("order_item_id"),
+        changed[1].select("order_item_id"),
+        lines.join(changed_orders, "order_id", "left_semi").select("order_item_id"),
     ]).where(F.col("order_item_id").isNotNull()).distinct().checkpoint()
-    a_lines = all_[0].join(affected, "order_item_id", "left_semi")
-    a_refunds = all_[1].join(affected, "order_item_id", "left_semi")
-    a_orders = all_[2].join(a_lines.select("order_id").distinct(), "order_id", "left_semi")
+    a_lines = lines.join(affected, "order_item_id", "left_semi")
+    a_refunds = refunds.join(affected, "order_item_id", "left_semi")
+    a_orders = orders.join(a_lines.select("order_id").distinct(), "order_id", "left_semi")
     write_keys(fact_rows(a_lines, a_refunds, a_orders), affected, ["order_item_id"], state.path("fact"), batch)
     storage.touch(spark, f"{state.path('applied')}/{batch:09d}")
     return True

@@ -52,10 +52,10 @@ def quarantine_bad_lines(spark: SparkSession, root: str) -> DataFrame:
 def incremental_fact_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Bring the stored fact up to date with the landed rows: first with those from
     before mid-2025, then with all, then again with nothing new. A later run
-    folds in what has landed since."""
+    takes in what has changed since."""
     shop = Shop(spark, root)
     before = F.col("created_at") < F.lit(REFRESH_CUTOFF).cast("timestamp_ntz")
-    state = incremental.FactState(spark, _folder(spark, "fact_refresh", root))
+    state = incremental.FactState(spark, _folder(spark, "order_line_fact", root))
     tables = [shop.raw(t) for t in ("order_items", "order_item_refunds", "shop_orders")]
     if not state.applied():
         incremental.refresh_fact(state, *[t.where(before) for t in tables])

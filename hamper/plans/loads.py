@@ -70,19 +70,17 @@ def reload_tables(wh: Warehouse, sources: dict[str, DataFrame],
     their previous copy. Returns (table, source_rows, violating_rows, loaded).
 
     The drift gate runs on all tables before any write. Each table's rule
-    checks are one aggregate over a left join with its repeated keys.
+    checks are one aggregate.
     """
     require_columns(sources)
     wh.ensure_namespace(namespace)
     out = []
     for name, contract in contracts.RAW_CONTRACTS.items():
-        flagged = contracts.row_violates(sources[name], contract)
-        counts = flagged.agg(F.count(F.lit(1)).alias("n"),
-                             F.count_if("_violates").alias("bad")).first()
-        loaded = counts["bad"] == 0
+        rows, violating = contracts.count_violating(sources[name], contract)
+        loaded = violating == 0
         if loaded:
             wh.replace(contracts.typed(sources[name], contract), namespace, name)
-        out.append((name, int(counts["n"]), int(counts["bad"]), loaded))
+        out.append((name, rows, violating, loaded))
     return out
 
 

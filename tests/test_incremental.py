@@ -57,3 +57,22 @@ def test_refresh_takes_in_rows_that_landed_later(spark, sf001, tmp_path):
     assert not incremental.refresh_fact(state, more, refunds, orders)
     full = incremental.fact_rows(more, refunds, orders)
     assert state.fact().exceptAll(full).isEmpty() and full.exceptAll(state.fact()).isEmpty()
+
+
+def test_refresh_follows_changed_and_removed_rows(spark, sf001, tmp_path):
+    shop = Shop(spark, sf001)
+    tables = [shop.raw(t) for t in ("order_items", "order_item_refunds", "shop_orders")]
+    state = incremental.FactState(spark, str(tmp_path / "fact"))
+    assert incremental.refresh_fact(state, *tables)
+    a, b, c = [r.order_item_id for r in incremental.fact_rows(*tables).orderBy("order_item_id").select("order_item_id").distinct().take(3)]
+    lines, refunds, orders = tables
+    lines = lines.where(F.col("order_item_id") != a).withColumn("price_usd", F.when(F.col("order_item_id") == b, 1.25).otherwise(F.col("price_usd")))
+    order = lines.where(F.col("order_item_id") == c).first().order_id
+    orders = orders.withColumn("user_id", F.when(F.col("order_id") == order, 4242).otherwise(F.col("user_id")))
+    refunds = refunds.where("order_item_refund_id % 10 > 0")
+    for table in ((lines, *tables[1:]), (lines, refunds, orders)):
+        assert incremental.refresh_fact(state, *table)
+        full = incremental.fact_rows(*table)
+        assert state.fact().exceptAll(full).isEmpty() and full.exceptAll(state.fact()).isEmpty()
+    assert not incremental.refresh_fact(state, lines, refunds, orders)
+    assert spark.read.parquet(state.path("lines")).where("_batch = 1").count() < lines.count() / 10

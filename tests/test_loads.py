@@ -176,3 +176,12 @@ def test_build_star_schema_leaves_out_only_a_refused_summary(spark, odd_dir, mon
     monkeypatch.setattr(loads.Warehouse, "write_version", full_disk)
     with pytest.raises(PySparkException, match="No space left"):
         loads.build_star_schema(spark, odd_dir)
+
+
+def test_violating_rows_are_counted_once_each(spark):
+    # Made-up lines: id 1 three times (one of them also lacks a price), id 2 without a price, id 3 in order, and two without an id.
+    row = "order_item_id long, price_usd double"
+    lines = spark.createDataFrame([(1, 5.0), (1, 5.0), (1, None), (2, None), (3, 5.0), (None, 5.0), (None, 5.0)], row).selectExpr(
+        "*", "timestamp_ntz'2024-01-01' created_at", "1L order_id", "1L product_id", "1S is_primary_item", "1D cogs_usd")
+    assert contracts.count_violating(lines, contracts.RAW_CONTRACTS["order_items"]) == (7, 6)
+    assert contracts.count_violating(lines.limit(0), contracts.RAW_CONTRACTS["order_items"]) == (0, 0)
