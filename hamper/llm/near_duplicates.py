@@ -27,7 +27,6 @@ OVERLAP = 0.8
 PLACES = 128
 #: Texts that overlap by 0.8 agree on all places of at least one band but for about one pair in a thousand.
 BANDS, BAND_PLACES = 64, 8
-CHUNK_BYTES = 2 << 20
 
 _rng = np.random.default_rng(9)
 _IN_BAND = np.stack([_rng.permutation(PLACES)[:BAND_PLACES] for _ in range(BANDS)])
@@ -73,7 +72,7 @@ def signatures(text: np.ndarray, shingle: np.ndarray, count: np.ndarray, n: int)
 def bands(texts: pa.Array) -> pa.Array:
     """Hashes of each text's BANDS bands; none for a text without words."""
     out = []
-    for _, _, data, offsets in chunks(texts, CHUNK_BYTES):
+    for _, _, data, offsets in chunks(texts):
         text, shingle, count = bags(data, offsets)
         n = len(offsets) - 1
         found = signatures(text, shingle, count, n).view(np.uint32).astype(np.uint64)
@@ -87,7 +86,7 @@ def bands(texts: pa.Array) -> pa.Array:
 def elements(texts: pa.Array) -> pa.Array:
     """Each text's bag as a sorted set: the hash of each shingle with its first, second, ... occurrence."""
     out = []
-    for _, _, data, offsets in chunks(texts, CHUNK_BYTES):
+    for _, _, data, offsets in chunks(texts):
         text, shingle, count = bags(data, offsets)
         nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
         values = mix(np.repeat(shingle, count) * np.uint64(0x2545F4914F6CDD1D) + nth.astype(np.uint64)).view(np.int64)
@@ -159,10 +158,13 @@ def text_links(texts: DataFrame, docs: DataFrame, key: str) -> DataFrame:
     mixed = member.groupBy("band").agg(F.min("root").alias("main"), F.max("root").alias("last"), F.min("n").alias("centre"))
     member = member.join(mixed.where("main < last").drop("last"), "band").where("n <> centre")
     member = stored(member.join(pairs.select(F.col("a").alias("n"), F.col("b").alias("centre"), "common"), ["n", "centre"]))
+    member = stored(member.join(member.groupBy("n").agg(F.collect_list("band").alias("bands")), "n"))
     apart = (F.col("x.band") == F.col("y.band")) & (F.col("x.root") != F.col("y.root")) & _may_link("x", "y")
     once = (F.col("y.root") == F.col("y.main")) | (F.col("x.n") < F.col("y.n"))
+    # Two texts that share several bands meet in the least of them alone.
+    once &= F.col("x.band") == F.array_min(F.array_intersect("x.bands", "y.bands"))
     rest = member.where("root <> main").alias("x").join(member.alias("y"), apart & once)
-    rest = rest.select(F.col("x.n").alias("a"), F.col("y.n").alias("b")).distinct()
+    rest = rest.select(F.col("x.n").alias("a"), F.col("y.n").alias("b"))
     links = links.unionByName(_compared(rest, bag).where("linked").select("a", "b"))
     back = ranked.select(F.col("rank"), F.col("n"))
     for end in "ab":
@@ -193,6 +195,8 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     classes = texts.select(key, "doc_id", "n").join(linked, F.col(key) == F.col("node_key"), "left").select(
         F.col(key).alias("node_key"), F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("root", "n").alias("class_number"))
     docs = docs.withColumn(key, F.unhex(F.md5(F.coalesce("text", F.lit("")))))
+    # Stored first, so that Spark can split the join on a text with very many copies.
+    classes = stored(classes)
     return docs.join(classes, F.col(key) == F.col("node_key")).drop(key, "node_key")
 
 
