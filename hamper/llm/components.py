@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hamper.llm.frames import small, stored
+from hamper.llm.frames import gathered, small, stored
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -27,7 +27,8 @@ def components(links: DataFrame) -> DataFrame:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("root"))
         edges = both.where("b > a").join(small(least, state[0]), "a").select(F.col("b").alias("a"), F.col("root").alias("b")).distinct()
-        edges = stored(edges)
+        edges = stored(gathered(edges, state[0]))
         least = edges.groupBy("a").agg(F.min("b").alias("root"))
-        edges = stored(edges.join(small(least, state[0]), "a").select(F.when(F.col("b") == F.col("root"), F.col("a")).otherwise(F.col("b"))
-                                                     .alias("a"), F.col("root").alias("b")).distinct())
+        star = F.when(F.col("b") == F.col("root"), F.col("a")).otherwise(F.col("b"))
+        edges = edges.join(small(least, state[0]), "a").select(star.alias("a"), F.col("root").alias("b")).distinct()
+        edges = stored(gathered(edges, state[0]))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hamper.session import work_dir
 
 BROADCAST_ROWS = 50_000
+ROWS_A_PART = 100_000
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -25,6 +26,11 @@ def stored_table(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def gathered(df: DataFrame, rows: int) -> DataFrame:
+    """The rows in parts of about ROWS_A_PART, given their number at most, so that small tables don't make hundreds of files."""
+    return df.coalesce(1 + rows // ROWS_A_PART)
+
+
 def unused(df: DataFrame, *names: str) -> list[str]:
     """The names, each with as many underscores before it as keep it apart from df's columns."""
     taken, out = {c.lower() for c in df.columns}, []
