@@ -21,7 +21,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hamper.llm.frames import attach, stored_table
+from hamper.llm.frames import attach, gathered, stored_table
 
 PAGE_LEVELS = 8
 PAGE = 2**PAGE_LEVELS
@@ -108,7 +108,8 @@ def _grown(nodes: DataFrame, largest: int, leaves: int, spread: int | None = Non
 
     out, level = [], 0
     while True:
-        out.append(stored_table(_pages(nodes, level, copies(level), copies(level + 1), -(-leaves // LEAVES_A_COPY))))
+        pages = _pages(nodes, level, copies(level), copies(level + 1), -(-leaves // LEAVES_A_COPY))
+        out.append(stored_table(gathered(pages, leaves // PAGE**level)))
         if largest <= PAGE:
             return out
         nodes = out[-1].where(f"copy = 0 AND size > {PAGE}").select(
@@ -173,7 +174,8 @@ def check_rows(manifest: Manifest) -> DataFrame:
     """
     spark = manifest.leaves.sparkSession
     with _any_number_of_rows(spark):
-        return stored_table(spark.sql(_CLIMB, leaves=manifest.leaves, pages=manifest.pages))
+        checked = spark.sql(_CLIMB, leaves=manifest.leaves, pages=manifest.pages)
+        return stored_table(gathered(checked, manifest.leaves.count()))
 
 
 def verify_documents(docs: DataFrame, received: dict[str, Column] | None = None) -> DataFrame:
