@@ -33,10 +33,11 @@ _ROW_LIMIT = "spark.sql.cteRecursionRowLimit"
 
 
 class Manifest(NamedTuple):
-    """Leaves (doc_id, leaf, received, tree, size, at) and the pages above them."""
+    """Leaves (doc_id, leaf, received, tree, size, at), the pages right above them, and the far fewer ones above those."""
 
     leaves: DataFrame
-    pages: DataFrame
+    first_pages: DataFrame
+    upper_pages: DataFrame
 
 
 def row_digest(*values: Column | str) -> Column:
@@ -130,24 +131,27 @@ def build_manifest(leaves: DataFrame) -> Manifest:
     roots = reduce(DataFrame.unionByName, pages).where(f"copy = 0 AND size <= {PAGE}").select(
         F.lit(TOP).cast("long").alias("tree"), F.lit(trees).cast("long").alias("size"), F.col("tree").alias("at"), "hash")
     pages += _grown(roots, trees, total, spread=max(1, -(-total // LEAVES_A_COPY)))
-    return Manifest(leaves, reduce(DataFrame.unionByName, pages))
+    return Manifest(leaves, pages[0], reduce(DataFrame.unionByName, pages[1:]))
 
 
 _NODE = f"int(shiftright(c.at % {PAGE}, j))"
 _BESIDE = f"coalesce(get(levels[j], {_NODE} ^ 1), X'')"
 _FOLD = _digest(f"if({_NODE} % 2 = 1, concat({_BESIDE}, x), concat(x, {_BESIDE}))")
+_STEP = f"""
+    SELECT doc_id, leaf, own,
+           aggregate({_steps("size(levels) - 1")}, folded, (x, j) -> {_FOLD}) AS folded,
+           aggregate({_steps("size(levels) - 1")}, siblings, (x, j) -> concat(x, {_BESIDE})) AS siblings,
+           if(c.tree <> {TOP} AND tree_above = {TOP}, hash, subroot) AS subroot, if(tree_above IS NULL, hash, NULL) AS root,
+           tree_above AS tree, level_above AS level, at_above AS at, own % copies_above AS copy
+    FROM {{source}} c JOIN {{pages}} p
+      ON c.tree = p.tree AND c.level = p.level AND c.at div {PAGE} = p.page AND c.copy = p.copy"""
+# The first step joins leaves that carry nothing yet. The others need only the upper pages, which Spark can mostly broadcast.
 _CLIMB = f"""
 WITH RECURSIVE climb AS (
-    SELECT doc_id, leaf, at AS own, received AS folded, X'' AS siblings, CAST(NULL AS BINARY) AS subroot, CAST(NULL AS BINARY) AS root,
-           tree, 0 AS level, at, 0L AS copy
-    FROM {{leaves}}
+    {_STEP.format(source="""(SELECT doc_id, leaf, at AS own, received AS folded, X'' AS siblings, CAST(NULL AS BINARY) AS subroot,
+                                    tree, 0 AS level, at, 0L AS copy FROM {leaves})""", pages="{first_pages}")}
   UNION ALL
-    SELECT doc_id, leaf, own,
-           aggregate({_steps("size(levels) - 1")}, folded, (x, j) -> {_FOLD}),
-           aggregate({_steps("size(levels) - 1")}, siblings, (x, j) -> concat(x, {_BESIDE})),
-           if(c.tree <> {TOP} AND tree_above = {TOP}, hash, subroot), if(tree_above IS NULL, hash, NULL), tree_above, level_above, at_above, own % copies_above
-    FROM climb c JOIN {{pages}} p
-      ON c.tree = p.tree AND c.level = p.level AND c.at div {PAGE} = p.page AND c.copy = p.copy
+    {_STEP.format(source="climb", pages="{upper_pages}")}
 )
 SELECT doc_id, lower(hex(leaf)) AS leaf, lower(hex(subroot)) AS subroot, lower(hex(root)) AS root,
        sha2(lower(hex(siblings)), 256) AS proof_sha256, lower(hex(folded)) AS folded_root, folded = root AS verified
@@ -174,7 +178,7 @@ def check_rows(manifest: Manifest) -> DataFrame:
     """
     spark = manifest.leaves.sparkSession
     with _any_number_of_rows(spark):
-        checked = spark.sql(_CLIMB, leaves=manifest.leaves, pages=manifest.pages)
+        checked = spark.sql(_CLIMB, **manifest._asdict())
         return stored_table(gathered(checked, manifest.leaves.count()))
 
 
