@@ -42,12 +42,12 @@ def unused(df: DataFrame, *names: str) -> list[str]:
 
 
 def text_number(text: Column) -> Column:
-    """A number below 2**24 that tells apart the few texts which share a doc_id, and takes little room.
+    """A 64-bit number that tells apart the texts which share a doc_id, of which there may be many where ids are null.
 
     It is never null, so joins on it add no filter, and several joins of the
     same texts can share one shuffle.
     """
-    return F.coalesce(F.pmod(F.xxhash64(text), F.lit(2**24)), F.lit(0))
+    return F.xxhash64(text)
 
 
 def small(table: DataFrame, rows: int) -> DataFrame:

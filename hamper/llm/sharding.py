@@ -94,18 +94,19 @@ def hilbert_shards(docs: DataFrame, shards: int = SHARDS, dimensions: Sequence[s
     are replaced.
     """
     docs = docs.drop("shard", "slot")
-    curve, tie, block, before, rows = unused(docs, "curve", "tie", "block", "before", "rows")
+    curve, tie, block, before, rows, cell, parts, size = unused(
+        docs, "curve", "tie", "block", "before", "rows", "cell", "parts", "size")
     steps = _steps(docs, dimensions, bits)
     keyed = docs.withColumns({curve: curve_index(steps, bits), tie: F.xxhash64("doc_id", *dimensions)})
-    cells = stored(keyed.groupBy(curve).agg(F.ceil(F.count("*") / block_rows).alias("parts"))
-                   .withColumnRenamed(curve, "cell"))
-    keyed = attach(keyed, cells, {curve: "cell"}, rows=2 ** (bits * len(dimensions)))
-    keyed = keyed.withColumn(block, F.pmod(F.col(tie), F.col("parts"))).drop("parts")
+    cells = stored(keyed.groupBy(curve).agg(F.ceil(F.count("*") / block_rows).alias(parts))
+                   .withColumnRenamed(curve, cell))
+    keyed = attach(keyed, cells, {curve: cell}, rows=2 ** (bits * len(dimensions)))
+    keyed = keyed.withColumn(block, F.pmod(F.col(tie), F.col(parts))).drop(parts)
     order = Window.orderBy(curve, block)
-    blocks = keyed.groupBy(curve, block).agg(F.count("*").alias("in_block"))
+    blocks = keyed.groupBy(curve, block).agg(F.count("*").alias(size))
     blocks = blocks.select(curve, block,
-                           (F.sum("in_block").over(order) - F.col("in_block")).alias(before),
-                           F.sum("in_block").over(order.rowsBetween(Window.unboundedPreceding,
+                           (F.sum(size).over(order) - F.col(size)).alias(before),
+                           F.sum(size).over(order.rowsBetween(Window.unboundedPreceding,
                                                                     Window.unboundedFollowing)).alias(rows))
     place = F.row_number().over(Window.partitionBy(curve, block).orderBy(tie, "doc_id")) - 1
     placed = keyed.join(blocks, [curve, block]).withColumn(before, F.col(before) + place)

@@ -82,6 +82,12 @@ def test_shards_hold_equally_many_rows(docs, shards):
     assert all((s, i) in places for s, n in counts.items() for i in range(n))
 
 
+def test_shards_keep_columns_of_any_name(docs):
+    names = ["curve", "tie", "block", "before", "rows", "cell", "parts", "size", "in_block"]
+    found = sharding.hilbert_shards(docs.select("*", *[F.lit(n).alias(n) for n in names]))
+    assert {tuple(r) for r in found.select(names).collect()} == {tuple(names)}
+
+
 def test_mix_meets_targets(spark):
     rng = random.Random(1)
     many = [(i, " ".join(["w"] * rng.randint(1, 60)), rng.choice(["a", "b", "c", None]), float(rng.randint(1, 9))) for i in range(3000)]
@@ -209,6 +215,17 @@ def test_repeats_of_a_repeated_first_row_are_removed(spark, first, copies):
     assert_repeats_are_removed(spark.createDataFrame(texts, "doc_id long, text string").coalesce(1))
 
 
+def test_texts_of_one_id_are_told_apart(spark):
+    """Two of these texts agree in the last 24 bits of their hash; one repeats within itself."""
+    digits = [F.sha2((F.col("id") * 4 + i).cast("string"), 512) for i in range(2)]
+    texts = spark.range(40_000).select("id", F.concat(digits[0], F.when(F.col("id") % 2 == 0, digits[0]).otherwise(digits[1])).alias("text"))
+    short = texts.withColumn("short", F.pmod(F.xxhash64("text"), F.lit(2**24)))
+    alike = short.groupBy("short").agg(F.collect_list("text").alias("texts"), F.sum(F.col("id") % 2).alias("odd")).where("odd = 1 and size(texts) = 2")
+    alike = alike.orderBy("short").select(F.lit(None).cast("long").alias("doc_id"), F.explode("texts").alias("text"))
+    assert alike.count() >= 2
+    assert_repeats_are_removed(alike)
+
+
 def test_shared_passages_are_found(docs):
     found = passages.shared_passages(docs).collect()
     assert {r.doc_id for r in found} == {151, 152, 153, 154, *range(101, 106), *range(120, 132)}
@@ -254,6 +271,21 @@ def test_passages_around_a_frequent_phrase_are_found(spark):
     assert {(r.doc_id, r.other_id) for r in found} == {(i + 1, i) for i in range(30, 150, 2)}
 
 
+@pytest.mark.parametrize("phrase_words, pairs", [(14, 0), (24, 0), (30, 19 * 18 // 2)])
+def test_texts_that_share_a_mere_phrase_are_not_compared_in_pairs(spark, monkeypatch, phrase_words, pairs):
+    rng, counts = random.Random(10), []
+    phrase, compared = prose(rng, phrase_words), passages.compared
+
+    def counted(found, texts):
+        counts.append(found.select("doc_id", "other_id").distinct().count())
+        return compared(found, texts)
+
+    monkeypatch.setattr(passages, "compared", counted)
+    texts = [(i, f"{prose(rng, 60)} {phrase} {prose(rng, 60)}") for i in range(20)]
+    assert passages.shared_passages(spark.createDataFrame(texts, "doc_id long, text string")).count() == 0
+    assert counts[1] == pairs
+
+
 def test_toxicity_learns_misspelt_insults():
     """The insults are invented syllables."""
     rng = random.Random(3)
