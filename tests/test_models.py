@@ -104,6 +104,23 @@ def test_segments_cover_each_customer_once_and_differ_in_mix(spark, sf001):
     assert max(dear) - min(dear) > 0.3
 
 
+def test_no_orders_give_no_segments(spark, sf001):
+    orders, lines = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("shop_orders", "order_items"))
+    features = operators.customer_features(orders.limit(0), lines)
+    assert operators.customer_segments(features).collect() == []
+
+
+def test_best_sellers_fill_up_recommendations(spark):
+    """Nobody buys two products together; customer 1 owns all but the two least sold."""
+    orders = spark.createDataFrame([(i, 1 if i < 9 else 2) for i in range(10)], "order_id long, user_id long")
+    lines = spark.createDataFrame([(i, p) for i in range(9) for p in [i % 8]] + [(9, 8)], "order_id long, product_id long")
+    products = spark.createDataFrame([(p, f"basket {p}") for p in range(10)], "product_id long, product_name string")
+    got = {}
+    for r in operators.recommend_products(orders, lines, products, k=3).orderBy("user_id", "rank").collect():
+        got.setdefault(r.user_id, []).append(r.product_id)
+    assert got == {1: [8, 9], 2: [0, 1, 2]}
+
+
 def test_forecast_three_months_per_product(spark, sf001):
     rows = models.demand_forecast(spark, sf001).collect()
     per = {}
