@@ -7,7 +7,6 @@ minimum and maximum alone.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 from functools import reduce
 from operator import add
@@ -25,22 +24,43 @@ DIMENSIONS = ("lang", "source", "n_chars")
 def _steps(docs: DataFrame, dimensions: Sequence[str], bits: int) -> list[Column]:
     """Each dimension as a step from 0 to 2**bits - 1, with about equally many rows in each.
 
-    Text is ranked by the six bytes after the prefix that all its values
-    share. Nulls stand on the first step.
+    Nulls stand on the first step.
     """
     texts = [d for d in dimensions if isinstance(docs.schema[d].dataType, T.StringType)]
-    shared = {}
-    if texts:
-        ends = docs.agg(*[f(d).alias(f"{f.__name__}{i}") for i, d in enumerate(texts) for f in (F.min, F.max)]).first()
-        for i, d in enumerate(texts):
-            pair = [(x or "").encode() for x in (ends[f"min{i}"], ends[f"max{i}"])]
-            shared[d] = len(os.path.commonprefix(pair))
-    values = [F.conv(F.rpad(F.hex(F.substring(F.encode(d, "utf-8"), shared[d] + 1, 6)), 12, "0"), 16, 10).cast("double")
-              if d in shared else F.col(d).cast("double") for d in dimensions]
-    parts = [i / 2**bits for i in range(1, 2**bits)]
-    bounds = docs.agg(*[F.percentile_approx(v, parts, 10_000).alias(f"b{i}") for i, v in enumerate(values)]).first()
-    return [F.coalesce(reduce(add, [(v > b).cast("int") for b in sorted(set(bounds[f"b{i}"] or [0.0]))]), F.lit(0))
-            for i, v in enumerate(values)]
+    bounds = _text_bounds(docs, texts, 2**bits) if texts else {}
+    numbers = [d for d in dimensions if d not in texts]
+    if numbers:
+        parts = [i / 2**bits for i in range(1, 2**bits)]
+        found = docs.agg(*[F.percentile_approx(F.col(d).cast("double"), parts, 10_000).alias(f"b{i}")
+                           for i, d in enumerate(numbers)]).first()
+        bounds |= {d: found[f"b{i}"] or [] for i, d in enumerate(numbers)}
+    return [F.coalesce(reduce(add, [(F.col(d) > b).cast("int") for b in sorted(set(bounds[d]))], F.lit(0)), F.lit(0))
+            for d in dimensions]
+
+
+def _text_bounds(docs: DataFrame, dimensions: Sequence[str], steps: int) -> dict[str, list[str]]:
+    """The last value of each step but the last, for text dimensions.
+
+    Whole values are ordered, each weighing its number of rows. They are
+    sorted in ranges, so even a dimension with a value for each row is spread
+    over many tasks.
+    """
+    values = docs.groupBy(*[F.col(d).alias(f"value{i}") for i, d in enumerate(dimensions)]).agg(F.count("*").alias("n"))
+    values = values.select("n", F.inline(F.array(*[
+        F.struct(F.lit(i).alias("axis"), F.col(f"value{i}").alias("value")) for i in range(len(dimensions))])))
+    values = values.where("value is not null").groupBy("axis", "value").agg(F.sum("n").alias("n"))
+    values = stored(values.repartitionByRange("axis", "value").withColumn("range", F.spark_partition_id()))
+    ranges = values.groupBy(F.col("axis").alias("of"), F.col("range").alias("own")).agg(F.sum("n").alias("size"))
+    everything = Window.partitionBy("of")
+    ranges = ranges.select("of", "own", F.sum("size").over(everything).alias("total"),
+                           (F.sum("size").over(everything.orderBy("own")) - F.col("size")).alias("before"))
+    placed = values.join(F.broadcast(ranges), (F.col("axis") == F.col("of")) & (F.col("range") == F.col("own")))
+    end = F.col("before") + F.sum("n").over(Window.partitionBy("axis", "range").orderBy("value"))
+    # The middle of a value's rows decides on its step.
+    placed = placed.select("axis", "value", F.floor((end - F.col("n") / 2) * steps / F.col("total")).alias("step"))
+    last = placed.groupBy("axis", "step").agg(F.max("value").alias("value")).collect()
+    found = {d: sorted(r.value for r in last if r.axis == i) for i, d in enumerate(dimensions)}
+    return {d: ends[:-1] for d, ends in found.items()}
 
 
 def curve_index(steps: Sequence[Column], bits: int) -> Column:

@@ -88,6 +88,15 @@ def test_shards_keep_columns_of_any_name(docs):
     assert {tuple(r) for r in found.select(names).collect()} == {tuple(names)}
 
 
+def test_text_values_are_ranked_whole(spark):
+    """Sources that begin alike still get steps of their own if one begins otherwise."""
+    names = ["a"] + [f"https://news.example/{c}" for c in "bcdefg"] + [None]
+    docs = spark.createDataFrame([(i, names[i % 8], "x") for i in range(800)], "doc_id long, source string, lang string")
+    source, lang = sharding._steps(docs, ["source", "lang"], 4)
+    found = {r[0]: (r[1], r[2]) for r in docs.select("source", source, lang).distinct().collect()}
+    assert [found[n] for n in names] == [(i, 0) for i in range(7)] + [(0, 0)]
+
+
 def test_mix_meets_targets(spark):
     rng = random.Random(1)
     many = [(i, " ".join(["w"] * rng.randint(1, 60)), rng.choice(["a", "b", "c", None]), float(rng.randint(1, 9))) for i in range(3000)]
