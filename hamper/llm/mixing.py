@@ -25,6 +25,11 @@ def word_count(text: str = "text") -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]++")), F.lit(0)).cast("long")
 
 
+def length_preference(text: str = "text") -> Column:
+    """Chances that grow with the logarithm of a text's length, as scraps of a few words teach a model little."""
+    return F.log2(F.coalesce(F.octet_length(text), F.lit(0)) + F.lit(2.0))
+
+
 def source_targets(sources: DataFrame, weights: Sequence[int] = WEIGHTS, max_copies: int = MAX_COPIES) -> DataFrame:
     """Add each source's target to rows of (source, source_size).
 
@@ -48,10 +53,10 @@ def source_targets(sources: DataFrame, weights: Sequence[int] = WEIGHTS, max_cop
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[int] = WEIGHTS, max_copies: int = MAX_COPIES,
-                preference: str | None = None, seed: int = 1) -> DataFrame:
+                preference: Column | str | None = None, seed: int = 1) -> DataFrame:
     """Add `source_size` and `target` (words) and `copies`, the times that the mix takes a document.
 
-    preference names a column of positive numbers to which the inclusion
+    preference is a column of positive numbers to which the inclusion
     chances within a source are proportional, null counting as 1; without it
     they are equal. Random numbers derive from the seed, doc_id and text:
     reruns agree, and exact repeats of a row are taken or left together.
@@ -62,7 +67,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[int] = WEIGHTS, max_copies: i
     docs = docs.drop("source_size", "target", "copies")
     parts, fraction, whole, scale, edge, cut, gap, fill, rank, liking = unused(
         docs, "parts", "fraction", "whole", "scale", "edge", "cut", "gap", "fill", "rank", "liking")
-    likes = F.lit(1.0) if preference is None else F.coalesce(F.col(preference).cast("double"), F.lit(1.0))
+    likes = F.lit(1.0) if preference is None else F.coalesce(
+        (F.col(preference) if isinstance(preference, str) else preference).cast("double"), F.lit(1.0))
     chance = (F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(2**52)) + 0.5) / 2.0**52
     rows = stored(docs.select("source", word_count().alias("size"), likes.alias(liking), chance.alias("u")))
 
@@ -117,7 +123,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[int] = WEIGHTS, max_copies: i
 
 
 def mix_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Words that the mix takes from every document."""
+    """Words that the mix takes from every document, longer ones being preferred."""
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "source", "text")
-    return mix_sources(docs).withColumn("size", word_count()).select(
+    return mix_sources(docs, preference=length_preference()).withColumn("size", word_count()).select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source", "copies")
