@@ -50,6 +50,19 @@ def text_number(text: Column) -> Column:
     return F.xxhash64(text)
 
 
+def with_text_number(docs: DataFrame) -> DataFrame:
+    """Add text_hash to (doc_id, text): 0 if all texts of the doc_id are equal, else a number that tells them apart.
+
+    Few ids have several texts, and a constant takes no room where very many
+    rows for each text are shuffled.
+    """
+    number = text_number(F.col("text"))
+    several = docs.groupBy("doc_id").agg(F.min(number).alias("low"), F.max(number).alias("high")).where("low < high")
+    several = stored(several.select(F.col("doc_id").alias("shared_id"), F.lit(True).alias("several")))
+    found = attach(docs, several, {"doc_id": "shared_id"}, several.count())
+    return found.withColumn("text_hash", F.when(F.col("several"), number).otherwise(F.lit(0))).drop("several")
+
+
 def small(table: DataFrame, rows: int) -> DataFrame:
     """The table, to be broadcast in joins if it has at most BROADCAST_ROWS narrow rows."""
     return F.broadcast(table) if rows <= BROADCAST_ROWS else table

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hamper.llm.frames import stored, text_number
+from hamper.llm.frames import stored, with_text_number
 from hamper.llm.text import chunks, leftmost_least, mix, prefix_hashes, stretch_hashes
 
 REPEAT_BYTES = 100
@@ -52,10 +52,16 @@ def strips(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
 #: What is known of a strip from the texts at hand: nothing yet, that it repeats as a whole, or that it may in part.
 ASK, AGAIN, LOOK = 0, 1, 2
 
+STRIPS = "array<struct<place: bigint, anchor: bigint, strip: bigint>>"
+
 
 def text_strips(texts: pa.Array, ids: pa.Array) -> pa.Array:
     """Strips of each text, with what the other texts at hand tell about them.
 
+    A strip's place holds its first window, from bit 16 on, its number of
+    windows, from bit 2 on, and what is known of it: one column shuffles
+    smaller than three.
+
     A strip that equals an earlier one repeats. Of the rest two different ones
     for each anchor have to be compared with other texts; if there are more,
     then these may repeat in part whatever comes out. So an anchor that very many texts
@@ -78,9 +84,9 @@ def text_strips(texts: pa.Array, ids: pa.Array) -> pa.Array:
     nth = np.cumsum(head | new)
     state[left[nth - np.maximum.accumulate(np.where(head, nth, 0)) >= 2]] = LOOK
     ends = np.searchsorted(text, np.arange(len(texts) + 1))
+    place = (first.astype(np.int64) << 16) | (count.astype(np.int64) << 2) | state
     return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.StructArray.from_arrays(
-        [pa.array(x) for x in (first.astype(np.int32), count.astype(np.int32), anchor.view(np.int64), strip.view(np.int64), state)],
-        ["first", "count", "anchor", "strip", "state"]))
+        [pa.array(x) for x in (place, anchor.view(np.int64), strip.view(np.int64))], ["place", "anchor", "strip"]))
 
 
 def sort_suffixes(data: np.ndarray, starts: np.ndarray, depth: int = REPEAT_BYTES) -> tuple[np.ndarray, np.ndarray]:
@@ -181,18 +187,19 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
     docs has doc_id (not null), text (not null) and text_hash.
     """
-    found = docs.select("doc_id", "text_hash", F.inline(F.arrow_udf(
-        text_strips, "array<struct<first: int, count: int, anchor: bigint, strip: bigint, state: tinyint>>")("text", "doc_id")))
+    found = docs.select("doc_id", "text_hash", F.inline(F.arrow_udf(text_strips, STRIPS)("text", "doc_id")))
+    state = F.col("place").bitwiseAND(3)
+    ask = state == ASK
     # Strips that need no comparison are spread by their place.
-    anchor = F.when(F.col("state") == ASK, F.col("anchor")).otherwise(F.xxhash64("text_hash", "first"))
-    asked, ask = found.withColumn("anchor", anchor), F.col("state") == ASK
+    asked = found.withColumn("anchor", F.when(ask, F.col("anchor")).otherwise(F.xxhash64("doc_id", "text_hash", "place")))
     same, near = Window.partitionBy("anchor", "strip"), Window.partitionBy("anchor")
     asked = asked.withColumns({"least": F.min(F.when(ask, F.col("doc_id"))).over(same),
                                "lo": F.min(F.when(ask, F.col("strip"))).over(near),
                                "hi": F.max(F.when(ask, F.col("strip"))).over(near)})
-    again = (F.col("state") == AGAIN) | (ask & (F.col("doc_id") > F.col("least")))
-    found = stored(asked.withColumn("again", again).where(
-        F.col("again") | (F.col("state") == LOOK) | (F.col("lo") < F.col("hi"))).select("doc_id", "text_hash", "first", "count", "again"))
+    again = (state == AGAIN) | (ask & (F.col("doc_id") > F.col("least")))
+    found = stored(asked.withColumn("again", again).where(F.col("again") | (state == LOOK) | (F.col("lo") < F.col("hi"))).select(
+        "doc_id", "text_hash", F.shiftright("place", 16).cast("int").alias("first"),
+        F.shiftright("place", 2).bitwiseAND(0x3FFF).cast("int").alias("count"), "again"))
     whole = found.where("again").select("doc_id", "text_hash", F.struct(
         F.col("first").alias("start"), (F.col("first") + F.col("count") + REPEAT_BYTES - 1).alias("end")).alias("span"))
 
@@ -214,8 +221,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     counts as the least, a null text as an empty one.
     """
     text = F.coalesce("text", F.lit(""))
-    keyed = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-2**63)).alias("doc_id"), text.alias("text"),
-                        text_number(text).alias("text_hash"))
+    keyed = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-2**63)).alias("doc_id"), text.alias("text"))
+    keyed = with_text_number(keyed)
     spans = repeated_spans(keyed)
     result = F.arrow_udf(cut, "n_bytes long, n_removed long, n_spans long, kept_sha256 string")("text", "spans")
     return keyed.join(spans, ["doc_id", "text_hash"], "left").select(
