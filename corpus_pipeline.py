@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hamper.llm.decontamination import find_overlaps
 from hamper.llm.frames import stored_table, unused
-from hamper.llm.mixing import mix_sources
+from hamper.llm.mixing import length_preference, mix_sources
 from hamper.llm.near_duplicates import first_of_class
 from hamper.llm.sharding import hilbert_shards
 from hamper.llm.toxicity import TOXIC, toxicity
@@ -32,8 +32,9 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as many times as the mix of sources takes it."""
-    mixed = mix_sources(docs.select(F.struct("*").alias("document"), "doc_id", "source", "text"))
+    """Each document as many times as the mix of sources takes it; longer ones are preferred."""
+    mixed = mix_sources(docs.select(F.struct("*").alias("document"), "doc_id", "source", "text"),
+                        preference=length_preference())
     copies = F.explode(F.array_repeat(F.lit(0), F.col("copies")))
     return mixed.select("document", copies).select("document.*")
 
