@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hamper.functions.money import TOTAL, month_start, period_start, ratio
 from hamper.functions.web import clean_label
-from hamper.operators.baskets import subsets_expr
+from hamper.operators.baskets import subsets
 
 
 def top_products(fact: DataFrame, products: DataFrame, as_of: dt.date | str,
@@ -126,7 +126,7 @@ def product_pairs(fact: DataFrame, min_orders: int = 1) -> DataFrame:
     basket = (fact.where(F.col("product_id").isNotNull())
               .groupBy("order_id").agg(F.array_sort(F.collect_set("product_id")).alias("items"))
               .where(F.size("items") >= 2))
-    pairs = basket.select(F.explode(F.expr(subsets_expr("items", 2))).alias("_pair"))
+    pairs = basket.select(F.explode(subsets(F.col("items"), 2)).alias("_pair"))
     return (
         pairs.groupBy(F.col("_pair")[0].alias("product_a"), F.col("_pair")[1].alias("product_b"))
         .agg(F.count(F.lit(1)).alias("orders"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hamper.session import work_dir
@@ -20,25 +20,25 @@ def order_baskets(lines: DataFrame) -> DataFrame:
     )
 
 
-def subsets_expr(items: str, k: int) -> str:
-    """SQL for all k-element subsets of a sorted array column, as arrays.
+def subsets(items: Column, k: int, together: Column | None = None) -> Column:
+    """All k-element subsets of a sorted array, as arrays, produced inside each row.
 
-    Built from nested transform/slice calls, so subsets are produced inside
-    each row with no join or shuffle.
+    together maps an item to the later ones that it may share a subset with;
+    without it, all subsets are listed.
     """
-    names = [f"_x{i}" for i in range(k)]
-    idx = [f"_i{i}" for i in range(k)]
+    def extended(found: Column, left: int) -> Column:
+        """Add an item to each (subset, items that may follow), `left` times."""
+        if not left:
+            return F.transform(found, lambda x: x["chosen"])
+        longer = F.flatten(F.transform(found, lambda x: F.transform(x["after"], lambda y, i: F.struct(
+            F.concat(x["chosen"], F.array(y)).alias("chosen"), following(x["after"], y, i).alias("after")))))
+        return extended(longer, left - 1)
 
-    def level(d: int, start: str) -> str:
-        if d == k - 1:
-            return f"transform(slice({items}, {start}, size({items})), {names[d]} -> array({', '.join(names)}))"
-        nxt = level(d + 1, f"{start} + {idx[d]} + 1")
-        return f"transform(slice({items}, {start}, size({items})), ({names[d]}, {idx[d]}) -> {nxt})"
+    def following(after: Column, item: Column, place: Column) -> Column:
+        rest = F.slice(after, place + 2, F.size(after))
+        return rest if together is None else F.array_intersect(rest, F.coalesce(together[item], F.array().cast("array<bigint>")))
 
-    expr = level(0, "1")
-    for _ in range(k - 1):
-        expr = f"flatten({expr})"
-    return expr
+    return extended(F.array(F.struct(F.array().cast("array<bigint>").alias("chosen"), items.alias("after"))), k)
 
 
 def frequent_itemsets(lines: DataFrame, min_support: float = 0.01, max_size: int = 4) -> DataFrame:
@@ -46,8 +46,9 @@ def frequent_itemsets(lines: DataFrame, min_support: float = 0.01, max_size: int
 
     Level by level: a basket keeps only products that occur in some frequent
     set of the previous level (Apriori), its k-element subsets are generated
-    inside the row, and the subsets are counted with a map-side-combined
-    aggregate. A product in most baskets therefore costs one partial count
+    inside the row, from the third level on without those that hold a rare
+    pair, and the subsets are counted with a map-side-combined aggregate.
+    The support bounds the number of frequent pairs, which the plan holds. A product in most baskets therefore costs one partial count
     per task, never one task holding its baskets. A basket's subsets are
     bounded by the catalog size, not by the data. The minimum count is
     computed exactly from the basket count B.
@@ -61,12 +62,12 @@ def frequent_itemsets(lines: DataFrame, min_support: float = 0.01, max_size: int
         return spark.createDataFrame([], schema)
     min_count = -(-int(round(min_support * 1_000_000)) * b // 1_000_000)
     levels = []
-    keep = None
+    keep = together = None
     for k in range(1, max_size + 1):
         items = baskets.select(F.col("items") if keep is None else F.array_sort(
             F.array_intersect("items", F.array(*[F.lit(x).cast("bigint") for x in keep])))
             .alias("items")).where(F.size("items") >= k)
-        sets = items.select(F.explode(F.expr(subsets_expr("items", k))).alias("items"))
+        sets = items.select(F.explode(subsets(F.col("items"), k, together)).alias("items"))
         counted = (sets.groupBy("items").agg(F.count(F.lit(1)).alias("orders"))
                    .where(F.col("orders") >= min_count)).checkpoint()
         found = sorted({x for r in counted.select(F.explode("items")).distinct().collect()
@@ -75,6 +76,8 @@ def frequent_itemsets(lines: DataFrame, min_support: float = 0.01, max_size: int
             break
         levels.append(counted.select("items", F.lit(k).alias("size"), "orders"))
         keep = found
+        if k == 2:
+            together = _pairs(counted)
     if not levels:
         return spark.createDataFrame([], schema)
     out = levels[0]
@@ -83,24 +86,33 @@ def frequent_itemsets(lines: DataFrame, min_support: float = 0.01, max_size: int
     return out.select("items", "size", "orders", (F.col("orders") / F.lit(b)).alias("support"))
 
 
-def association_rules(itemsets: DataFrame, baskets: int, min_confidence: float = 0.1) -> DataFrame:
+def _pairs(counted: DataFrame) -> Column:
+    """A map from each product to the later ones with which it forms a frequent pair."""
+    later: dict[int, list[int]] = {}
+    for (a, b), in counted.select("items").collect():
+        later.setdefault(a, []).append(b)
+    return F.create_map(*[x for a, b in sorted(later.items()) for x in (
+        F.lit(a).cast("bigint"), F.array(*[F.lit(y).cast("bigint") for y in sorted(b)]))])
+
+
+def association_rules(itemsets: DataFrame, min_confidence: float = 0.1) -> DataFrame:
     """Rules antecedent -> consequent from frequent itemsets of size 2 and more.
 
     Each itemset is exploded into one rule per member; the antecedent's and
     the consequent's counts come from equi-joins on the (small) itemset table.
     """
-    multi = itemsets.where(F.col("size") >= 2).select("items", F.col("orders").alias("_n_s"))
-    rules = multi.select("items", "_n_s", F.explode("items").alias("consequent")).withColumn(
+    multi = itemsets.where(F.col("size") >= 2).select("items", "support", F.col("orders").alias("_n_s"))
+    rules = multi.select("items", "support", "_n_s", F.explode("items").alias("consequent")).withColumn(
         "antecedent", F.array_except("items", F.array("consequent")))
     ante = itemsets.select(F.col("items").alias("antecedent"), F.col("orders").alias("_n_a"))
     single = itemsets.where(F.col("size") == 1).select(
-        F.col("items")[0].alias("consequent"), F.col("orders").alias("_n_y"))
+        F.col("items")[0].alias("consequent"), F.col("support").alias("_share"))
     j = rules.join(ante, "antecedent").join(single, "consequent")
     confidence = F.col("_n_s") / F.col("_n_a")
     out = j.select(
         F.array_sort("antecedent").alias("antecedent"), "consequent",
-        (F.col("_n_s") / F.lit(baskets)).alias("support"),
+        "support",
         confidence.alias("confidence"),
-        (confidence / (F.col("_n_y") / F.lit(baskets))).alias("lift"),
+        (confidence / F.col("_share")).alias("lift"),
     )
     return out.where(F.col("confidence") >= min_confidence)

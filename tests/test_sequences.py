@@ -51,13 +51,21 @@ def test_running_total_matches_python(spark):
     assert got == want
 
 
-def test_subsets_expr_matches_itertools(spark):
+def test_subsets_match_itertools(spark):
     from itertools import combinations
 
-    from hamper.operators.baskets import subsets_expr
+    from hamper.operators.baskets import subsets
     arrays = [[], [4], [1, 2], [1, 3, 5, 8], list(range(1, 9))]
     df = spark.createDataFrame([(i, a) for i, a in enumerate(arrays)], "i int, items array<bigint>")
     for k in (1, 2, 3, 4):
         got = {r.i: sorted(tuple(x) for x in r.s)
-               for r in df.select("i", F.expr(subsets_expr("items", k)).alias("s")).collect()}
+               for r in df.select("i", subsets(F.col("items"), k).alias("s")).collect()}
         assert got == {i: sorted(combinations(a, k)) for i, a in enumerate(arrays)}
+
+
+def test_subsets_with_a_rare_pair_are_left_out(spark):
+    from hamper.operators.baskets import subsets
+
+    df = spark.createDataFrame([([1, 2, 3, 4],)], "items array<bigint>")
+    together = F.expr("map(1L, array(2L, 3L, 4L), 2L, array(3L))")
+    assert df.select(subsets(F.col("items"), 3, together)).first()[0] == [[1, 2, 3]]
