@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from hamper.operators import models as operators
 from hamper.plans import models, web
@@ -121,6 +122,21 @@ def test_best_sellers_fill_up_recommendations(spark):
     assert got == {1: [8, 9], 2: [0, 1, 2]}
 
 
+def test_more_customers_are_scored_in_more_parts(spark, monkeypatch):
+    """Sixty customers each buy two products that meet a third in another order."""
+    orders = spark.range(61).select(F.col("id").alias("order_id"), F.col("id").alias("user_id"))
+    lines = spark.createDataFrame([(i, p) for i in range(60) for p in (1, 2)] + [(60, 2), (60, 3)], "order_id long, product_id long")
+    products = spark.createDataFrame([(p, f"basket {p}") for p in range(1, 6)], "product_id long, product_name string")
+    whole = sorted(operators.recommend_products(orders, lines, products, k=2).collect())
+    counts, score_parts = [], operators.score_parts
+    monkeypatch.setattr(operators, "SCORES_A_PART", 100)
+    monkeypatch.setattr(operators, "score_parts", lambda *a: counts.append(score_parts(*a)) or counts[-1])
+    assert sorted(operators.recommend_products(orders, lines, products, k=2).collect()) == whole
+    # Partners: 1 has one, 2 has two, 3 has one; each owned product may also lead to three best sellers.
+    assert counts == [1 + (60 * (1 + 3) + 61 * (2 + 3) + (1 + 3)) // 100]
+    assert [(r.product_id, r.rank) for r in whole if r.user_id == 0] == [(3, 1), (4, 2)]
+
+
 def test_forecast_three_months_per_product(spark, sf001):
     rows = models.demand_forecast(spark, sf001).collect()
     per = {}
