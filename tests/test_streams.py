@@ -150,6 +150,21 @@ def test_order_that_arrives_later_withdraws_a_cart(spark, tmp_path):
     assert seen == [[(5, 50, None)], [(5, 50, "/p/second"), (6, None, None)], [(5, 50, "/p/first"), (6, None, None)], [(6, None, None)]]
 
 
+def test_micro_batches_are_cut_into_small_tasks(spark, tmp_path):
+    # Made-up numbers, enough for several tasks of the size asked for here.
+    source, seen = str(tmp_path / "in"), []
+    spark.range(0, 6_000_000, 1, 1).selectExpr("id", "xxhash64(id) AS number").write.parquet(source)
+    before = {name: spark.conf.get(name, None) for name in jobs.PARTS}
+
+    def handle(batch, batch_id):
+        rows = jobs.once(batch, "number").withColumn("task", F.spark_partition_id())
+        seen.extend(r["count"] for r in rows.groupBy("task").count().collect())
+
+    jobs.run_stream(spark, source, spark.read.parquet(source).schema, jobs.StreamPaths(str(tmp_path / "state")), handle)
+    assert sum(seen) == 6_000_000 and max(seen) < 1_000_000
+    assert {name: spark.conf.get(name, None) for name in jobs.PARTS} == before
+
+
 def test_late_hit_moves_a_visit_to_the_month_before(spark, tmp_path):
     # Made-up hits: one just after midnight on 1 March, then a late one from the evening before.
     paths = jobs.StreamPaths(str(tmp_path / "state"))
