@@ -177,6 +177,13 @@ def test_late_hit_moves_a_visit_to_the_month_before(spark, tmp_path):
     assert (str(visit.visit_start), str(visit.visit_end), visit.pageviews) == ("2024-02-29 23:50:00", "2024-03-01 00:05:00", 2)
 
 
+def test_visits_are_rebuilt_without_the_text_of_addresses(spark, odd_dir, tmp_path, monkeypatch):
+    seen, visits = [], jobs.web.visits
+    monkeypatch.setattr(jobs.web, "visits", lambda rows, gap: seen.append(rows.columns) or visits(rows, gap))
+    jobs.visits_batch(jobs.StreamPaths(str(tmp_path / "state")), 30)(spark.read.parquet(f"{odd_dir}/website_pageviews.parquet").limit(99), 0)
+    assert [sorted(columns) for columns in seen] == [["created_at", "website_pageview_id", "website_session_id"]]
+
+
 def test_batches_write_and_read_only_what_they_touch(spark, tmp_path):
     # Made-up lines, one for each of ten months.
     paths = jobs.StreamPaths(str(tmp_path / "state"))
