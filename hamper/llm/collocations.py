@@ -7,11 +7,11 @@ it splits a partition by one word at a time, and goes on to the next word
 where the present one is equal. The sizes of the equal partitions are the
 counts of the phrases. Spark then routes the counts by phrase and sums them.
 
-Most pairs of words are rare, and sorting or shipping what follows them would
-be wasted. So a first pass routes hashes of all leading pairs across the
-cluster and marks the frequent ones in a bitmap of fixed size. Partitions whose
-leading pair is unmarked are abandoned. The bitmap lets some rare pairs pass
-but never loses a frequent one, so counts stay exact.
+Most words and pairs of words are rare, and sorting or shipping what follows
+them would be wasted. So a first pass routes hashes of all words and leading
+pairs across the cluster and marks the frequent ones in a bitmap of fixed size.
+Partitions whose leading word or pair is unmarked are abandoned. The bitmap lets
+some rare ones pass but never loses a frequent one, so counts stay exact.
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ BEST = 2000
 WITHIN_PERCENT = 50
 UNKNOWN = "und"
 SLICE_BYTES = 4 << 20
-#: Hashes of leading pairs are counted by 2**BLOCK_BITS tasks in 2**COUNTER_BITS counters each. Each 2**FOLD_BITS of these share a bit of the filter.
+#: Hashes of words and leading pairs are counted by 2**BLOCK_BITS tasks in 2**COUNTER_BITS counters each. Each 2**FOLD_BITS of these share a bit of the filter.
 BLOCK_BITS, COUNTER_BITS, FOLD_BITS = 8, 24, 5
 
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
@@ -134,6 +134,11 @@ def _pairs(s: Suffixes, salts: np.ndarray) -> np.ndarray:
             >> np.uint64(32)).astype(np.uint32)
 
 
+def _single(s: Suffixes, salts: np.ndarray) -> np.ndarray:
+    """32-bit hashes of each place's language and word."""
+    return (mix(salts[s.langs] + s.hashes[s.ids[:len(s.room)]] * np.uint64(5)) >> np.uint64(32)).astype(np.uint32)
+
+
 def _languages(batch: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Distinct languages of a batch, a number for each, and the number of each text's language."""
     coded = batch["lang"].dictionary_encode()
@@ -142,12 +147,12 @@ def _languages(batch: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarray]
 
 
 def _hashed_pairs(least: int):
-    """Task that gives the hashes of the leading pairs of its texts by block, each at most `least` times for a slice."""
+    """Task that gives the hashes of the words and leading pairs of its texts by block, each at most `least` times for a slice."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             _, salts, langs = _languages(batch)
             for s in _suffixes(batch["text"], langs):
-                pairs = np.sort(_pairs(s, salts)[s.room > 1])
+                pairs = np.sort(np.concatenate([_single(s, salts), _pairs(s, salts)[s.room > 1]]))
                 pairs = pairs[np.append(np.ones(min(least, len(pairs)), bool), pairs[least:] != pairs[:-least])]
                 cuts = np.searchsorted(pairs >> np.uint32(COUNTER_BITS), np.arange(2**BLOCK_BITS + 1))
                 # One byte of all hashes after the other: the first ones hardly change, so they compress.
@@ -178,7 +183,7 @@ def _marked(least: int):
 
 
 def frequent_pairs(docs: DataFrame, least: int) -> np.ndarray:
-    """Bitmap, of the same size for any corpus, that marks at least all pairs of words which occur `least` times in a language."""
+    """Bitmap, of the same size for any corpus, that marks at least all words and pairs of words which occur `least` times in a language."""
     hashed = docs.select("lang", "text").mapInArrow(_hashed_pairs(least), "block int, pairs binary")
     marks = hashed.repartition("block").sortWithinPartitions("block").mapInArrow(_marked(least), "block int, bits binary")
     out = np.zeros((2**BLOCK_BITS, 2 ** (COUNTER_BITS - FOLD_BITS) // 8), np.uint8)
@@ -218,16 +223,18 @@ def equal_partitions(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarr
 
 
 def _counted(marks: Broadcast):
-    """Task that counts the phrases of its texts, without those behind a pair that is not marked."""
+    """Task that counts the phrases of its texts, without those that begin with a word or pair that is not marked."""
+    def marked(hashes: np.ndarray) -> np.ndarray:
+        hashes = hashes >> np.uint32(FOLD_BITS)
+        return (marks.value[hashes >> np.uint32(3)] >> (7 - (hashes & np.uint32(7))).astype(np.uint8)) & 1 == 1
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             names, salts, langs = _languages(batch)
             for s in _suffixes(batch["text"], langs):
-                n, pairs = len(s.room), _pairs(s, salts) >> np.uint32(FOLD_BITS)
-                frequent = (marks.value[pairs >> np.uint32(3)] >> (7 - (pairs & np.uint32(7))).astype(np.uint8)) & 1 == 1
+                n, frequent, on = len(s.room), marked(_pairs(s, salts)), marked(_single(s, salts))
                 keys = np.full((WORDS + 1, n), -1, np.int32)
-                keys[0], keys[1] = s.langs, s.ids[:n]
-                on = np.ones(n, bool)
+                keys[0], keys[1] = s.langs, np.where(on, s.ids[:n], -1)
                 for k in range(1, WORDS):
                     # The pair at the last place of the next slice is unknown here; it counts as frequent.
                     on &= (s.room > k) & np.append(frequent[k - 1:], np.ones(k - 1, bool))
